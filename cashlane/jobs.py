@@ -7,11 +7,41 @@ DataFrames from another source (a JDBC extract, a stream sink) use those.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashlane.operators import bases
-from cashlane.plans import finance, logistics, sales, staff
-from cashlane.sources.tables import read_tables
+from cashlane.plans import (
+    baskets,
+    changes,
+    customers,
+    finance,
+    logistics,
+    models,
+    preparation,
+    receivables,
+    refresh,
+    sales,
+    staff,
+    star,
+)
+from cashlane.sources import extract
+from cashlane.sources.storage import checkpoint_root, output_root
+from cashlane.sources.tables import read_table, read_tables
+from cashlane.streaming import feeds
+
+
+def _run_dir(spark: SparkSession, job: str, path: str) -> str:
+    """Output folder of one job over one source folder, under the shared output root."""
+    tag = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{tag}"
+
+
+def _checkpoint_dir(spark: SparkSession, job: str, path: str) -> str:
+    """Streaming checkpoint of one job over one source folder."""
+    tag = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/streams/{job}/{tag}"
 
 
 def order_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -212,3 +242,204 @@ def customer_account_summary(spark: SparkSession, path: str) -> DataFrame:
 def credit_limit_exposure(spark: SparkSession, path: str) -> DataFrame:
     """Customers whose outstanding balance exceeds their credit limit, with the excess."""
     return finance.credit_limit_exposure(read_tables(spark, path))
+
+
+# -- star schema ---------------------------------------------------------------
+
+def fact_order(spark: SparkSession, path: str) -> DataFrame:
+    """Order-line fact with customer, rep, office and product keys and line measures."""
+    return star.fact_order(read_tables(spark, path))
+
+
+def fact_amount(spark: SparkSession, path: str) -> DataFrame:
+    """Payment fact with customer, rep and office keys."""
+    return star.fact_amount(read_tables(spark, path))
+
+
+def dim_product(spark: SparkSession, path: str) -> DataFrame:
+    """Product dimension."""
+    return star.dim_product(read_tables(spark, path))
+
+
+def dim_customer(spark: SparkSession, path: str) -> DataFrame:
+    """Customer dimension with the sales rep and office flattened in."""
+    return star.dim_customer(read_tables(spark, path))
+
+
+def dim_agency(spark: SparkSession, path: str) -> DataFrame:
+    """Office dimension with its head count."""
+    return star.dim_agency(read_tables(spark, path))
+
+
+def dim_date(spark: SparkSession, path: str) -> DataFrame:
+    """Calendar dimension over every day of order and payment activity."""
+    return star.dim_date(read_tables(spark, path))
+
+
+def office_year_measures(spark: SparkSession, path: str) -> DataFrame:
+    """Order and payment measures of the star sliced by office and year."""
+    return star.office_year_measures(read_tables(spark, path))
+
+
+def build_star_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Write the six star tables and return their row counts."""
+    return star.build_star_schema(read_tables(spark, path),
+                                  _run_dir(spark, "star_schema", path))
+
+
+# -- preparation ---------------------------------------------------------------
+
+def conform_order_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Order headers conformed to their schema, rows missing required values set aside."""
+    return preparation.conform_order_headers(read_tables(spark, path))
+
+
+def conform_source_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Conform and write the seven raw extracts and their quarantine; return row counts."""
+    return preparation.conform_source_tables(spark, path,
+                                             _run_dir(spark, "conformed_sources", path))
+
+
+def data_quality_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Write and return the per-table count of rows breaking each quality check."""
+    return preparation.write_quality_profile(read_tables(spark, path),
+                                             _run_dir(spark, "quality", path))
+
+
+def orphan_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines whose order is missing from the order headers."""
+    return preparation.orphan_order_lines(read_tables(spark, path))
+
+
+def duplicate_line_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Order-line values that occur more than once, with their number of copies."""
+    return preparation.duplicate_line_rows(read_tables(spark, path))
+
+
+def load_source_database(spark: SparkSession, path: str) -> DataFrame:
+    """Land the seven source tables in the cluster, typed as declared; return row counts.
+
+    Reads exported files at ``path``; ``extract.jdbc_source`` is the reader
+    for a live database.
+    """
+    return extract.land_tables(extract.file_source(spark, path),
+                               _run_dir(spark, "landing", path))
+
+
+def refresh_kpi_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Compute and write every dashboard report; return their row counts."""
+    return refresh.refresh_kpi_reports(read_tables(spark, path),
+                                       _run_dir(spark, "kpi_reports", path))
+
+
+# -- change feed -----------------------------------------------------------------
+
+def apply_order_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Order headers with the whole change feed merged in."""
+    return changes.apply_order_changes(read_tables(spark, path))
+
+
+def order_status_history(spark: SparkSession, path: str) -> DataFrame:
+    """Each order's status history as validity intervals."""
+    return changes.order_status_history(read_tables(spark, path))
+
+
+def stream_order_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the change feed as a stream to the stored order table; return the table."""
+    base = read_table(spark, path, "order_headers")
+    return feeds.stream_order_changes(spark, f"{path.rstrip('/')}/order_changes.parquet", base,
+                                      _run_dir(spark, "stream_order_changes", path),
+                                      _checkpoint_dir(spark, "stream_order_changes", path))
+
+
+def stream_customer_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Running per-customer payment totals kept by a stream over the payment feed."""
+    return feeds.stream_customer_payments(
+        spark, f"{path.rstrip('/')}/payments.parquet",
+        _run_dir(spark, "stream_customer_payments", path),
+        _checkpoint_dir(spark, "stream_customer_payments", path))
+
+
+def stream_late_shipment_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Orders flagged by a stream as soon as a change shows them shipped late."""
+    return feeds.stream_late_shipment_alerts(
+        spark, f"{path.rstrip('/')}/order_changes.parquet",
+        _run_dir(spark, "stream_late_shipment_alerts", path),
+        _checkpoint_dir(spark, "stream_late_shipment_alerts", path))
+
+
+def stream_daily_change_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Changes per day and kind counted by a stream that accepts changes 11 days late."""
+    return feeds.stream_daily_change_counts(
+        spark, f"{path.rstrip('/')}/order_changes.parquet",
+        _run_dir(spark, "stream_daily_change_counts", path),
+        _checkpoint_dir(spark, "stream_daily_change_counts", path))
+
+
+# -- customers, receivables, staff -------------------------------------------------
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly retention of first-order-month cohorts."""
+    return customers.customer_cohort_retention(read_tables(spark, path))
+
+
+def customer_reorder_interval(spark: SparkSession, path: str) -> DataFrame:
+    """Mean and longest gap between consecutive orders of each repeat customer."""
+    return customers.customer_reorder_interval(read_tables(spark, path))
+
+
+def customer_rfm_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores."""
+    return customers.customer_rfm_segments(read_tables(spark, path))
+
+
+def payment_order_allocation(spark: SparkSession, path: str) -> DataFrame:
+    """Payments allocated to orders oldest first: paid, open and fully-paid day per order."""
+    return receivables.payment_order_allocation(read_tables(spark, path))
+
+
+def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
+    """Open receivables per customer and age band after oldest-first allocation."""
+    return receivables.receivables_aging(read_tables(spark, path))
+
+
+def rep_hierarchy_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Own and team revenue of every employee along the management tree."""
+    return staff.rep_hierarchy_revenue(read_tables(spark, path))
+
+
+# -- baskets, sketches and models ------------------------------------------------
+
+def product_pair_affinity(spark: SparkSession, path: str) -> DataFrame:
+    """Product pairs often bought together, with counts and lift."""
+    return baskets.product_pair_affinity(read_tables(spark, path))
+
+
+def frequent_product_sets(spark: SparkSession, path: str) -> DataFrame:
+    """Product sets bought together in at least half a percent of orders."""
+    return baskets.frequent_product_sets(read_tables(spark, path))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct ordering customers per month."""
+    return models.approx_distinct_customers_by_month(read_tables(spark, path))
+
+
+def approx_order_total_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median and upper percentiles of order totals."""
+    return models.approx_order_total_quantiles(read_tables(spark, path))
+
+
+def customer_kmeans_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Customers clustered by recency, frequency and value."""
+    return models.customer_kmeans_segments(read_tables(spark, path))
+
+
+def order_lateness_model(spark: SparkSession, path: str) -> DataFrame:
+    """Lateness classifier trained on older orders, scored on the newest."""
+    return models.order_lateness_model(read_tables(spark, path))
+
+
+def monthly_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Next quarter's monthly revenue forecast per product line."""
+    return models.monthly_revenue_forecast(read_tables(spark, path))

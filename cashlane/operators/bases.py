@@ -16,7 +16,12 @@ from cashlane.sources.tables import Tables
 
 
 def line_totals(t: Tables) -> DataFrame:
-    """Lines summed per order number, headers not needed: ``order_number, revenue, line_count``."""
+    """Lines summed per order number, headers not needed: ``order_number, revenue, line_count``.
+
+    Uses the precomputed totals carried by ``t`` when there are some.
+    """
+    if t.order_line_totals is not None:
+        return t.order_line_totals.select("order_number", "revenue", "line_count")
     return (t.order_details
             .groupBy("order_number")
             .agg(F.sum(line_revenue()).cast(MONEY).alias("revenue"),

@@ -96,6 +96,9 @@ class Tables:
     order_details: DataFrame
     payments: DataFrame
     order_changes: DataFrame | None = None
+    # Optional precomputed per-order line totals (order_number, revenue,
+    # line_count); when set, reports start from it instead of the lines.
+    order_line_totals: DataFrame | None = None
 
     def get(self, name: str) -> DataFrame:
         df = getattr(self, name)
