@@ -111,7 +111,7 @@ def data_quality_profile(t: Tables) -> DataFrame:
     """Rows breaking each integrity and cleanliness check, per table; zero counts listed.
 
     Raises ``ValueError`` when a table lacks a required column. Each table is
-    scanned once for all of its row-level checks: the reference keys are
+    scanned once for all of its row-level checks: the referenced keys are
     reduced to distinct key sets and left-joined as flags, and the counts are
     one aggregate. Repeated rows are counted by grouping on every column.
     """
