@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cashlane.functions.exact import labelled, pct, round_ratio
 
 
 def _expected(num: int, den: int, places: int, scale: int) -> Decimal | None:
+    """Rounding of ``scale · num / den`` in plain Python integers."""
     if den == 0:
         return None
-    q = Decimal(num * scale) / Decimal(den)
-    exact = (Decimal(num * scale * 10 ** places) / Decimal(den))
-    # exact rational rounding through integer arithmetic
     n, d = num * scale * 10 ** places, den
     sign = -1 if (n < 0) != (d < 0) and n != 0 else 1
     units = (2 * abs(n) + abs(d)) // (2 * abs(d))
-    del q, exact
     return (Decimal(sign * units) / Decimal(10) ** places).quantize(Decimal(1).scaleb(-places))
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.just(0))
-def test_ratio_matches_integer_rounding(spark, _):
+def test_ratio_matches_integer_rounding(spark):
     cases = [(1, 8, 2), (-1, 8, 2), (23, 160, 2), (201, 20000, 2), (5, 0, 2), (0, 7, 2),
              (-7, -3, 2), (10 ** 14 + 5, 3, 7), (123456789, 1000, 0), (1, 3, 4), (-2, 3, 0)]
     df = spark.createDataFrame([(a, b) for a, b, _ in cases], "a long, b long")
