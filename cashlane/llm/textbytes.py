@@ -1,7 +1,7 @@
 """Work on the UTF-8 bytes of whole Arrow columns: bounded slices, spans of words, hashes of spans.
 
 Tasks receive Arrow batches of thousands of rows, which may hold very long
-texts. ``bounded`` cuts them into pieces of a few megabytes, so the arrays built
+texts. ``bounded`` cuts them into pieces of about a megabyte, so the arrays built
 from them stay small whatever the rows hold.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from cashlane.sources.storage import checkpoint_root
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # 64-bit odd multipliers: the base of the polynomial hash and two mixing steps.
 _BASE = 0x9E3779B97F4A7C15
