@@ -102,9 +102,9 @@ class SpanHasher:
         return mix((self._sums[width:] - self._sums[:count]) * self._down[:count])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text index of each run of bytes without white space, in order; runs end with their text."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text index of each run of bytes without separators, in order; runs end with their text."""
+    inside = ~separators[data]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = True
     starts = np.flatnonzero(inside & (breaks[:-1] | np.r_[True, ~inside[:-1]])) if len(data) else np.zeros(0, np.int64)
