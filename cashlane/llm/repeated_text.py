@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cashlane.llm.textbytes import SpanHasher, bounded, mix, utf8
+from cashlane.llm.textbytes import SpanHasher, bounded, durable, mix, utf8
 
 WINDOW_BYTES = 50
 _PIECE = 16
@@ -72,6 +72,9 @@ def _digit_rows(width: int):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text and first digit. From a digit's third text of a slice on, it is known to be shared."""
         for batch in bounded(batches, 1):
+            batch = batch.filter(batch.column(0).is_valid())
+            if not batch.num_rows:
+                continue
             ids = batch.column(0).to_numpy()
             digits, owners, _, _ = first_digits(*utf8(batch.column(1)), width)
             order = np.lexsort((owners, digits))
@@ -162,12 +165,12 @@ def _stretches(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join overlapping and touching stretches of each text and take them out."""
+    """Join overlapping and touching stretches of each text and take them out; a copy is one stretch."""
     for batch in bounded(batches, 1):
         sizes, removed, spans, kept = [], [], [], []
-        for text, stretches in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        for text, is_copy, stretches in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
             data = (text or "").encode()
-            own: list[dict] = []
+            own: list[dict] = [{"start": 0, "stop": len(data)}] if is_copy else []
             for piece in sorted(stretches or (), key=lambda s: s["start"]):
                 if own and piece["start"] <= own[-1]["stop"]:
                     own[-1]["stop"] = max(own[-1]["stop"], piece["stop"])
@@ -184,6 +187,14 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
 
+def _later_copies(texts: DataFrame, width: int) -> DataFrame:
+    """Documents whose whole text a smaller document has: all their windows are repeated, so none needs ordering."""
+    digests = durable(texts.filter(f"doc_id IS NOT NULL AND octet_length(text) >= {width}")
+                      .select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest")))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return digests.join(first, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")).distinct()
+
+
 def cut_repeated(docs: DataFrame, width: int = WINDOW_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, spans (start, stop of removed runs) and kept (the UTF-8 bytes that stay).
 
@@ -195,18 +206,20 @@ def cut_repeated(docs: DataFrame, width: int = WINDOW_BYTES, id_column: str = "d
     if width < _PIECE:
         raise ValueError(f"width must be at least {_PIECE}, not {width}")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    digits = texts.filter("doc_id IS NOT NULL").mapInArrow(_digit_rows(width), "digit long, doc_id long, known long")
+    # All joins below keep all texts, so Spark shuffles the texts once and reads that shuffle each time.
+    marked = texts.join(_later_copies(texts, width), "doc_id", "left")
+    own = marked.filter("is_copy IS NULL").select("doc_id", "text")
+    digits = own.mapInArrow(_digit_rows(width), "digit long, doc_id long, known long")
     group = Window.partitionBy("digit", "known")
     shared = (digits.withColumn("low", F.min("doc_id").over(group)).withColumn("high", F.max("doc_id").over(group))
               .filter("known IS NOT NULL OR low < high").groupBy("doc_id").agg(F.collect_list("digit").alias("digits")))
-    # Both joins keep all texts, so Spark shuffles the texts once and reads that shuffle twice.
-    runs = texts.join(shared, "doc_id", "left").mapInArrow(
+    runs = own.join(shared, "doc_id", "left").mapInArrow(
         _run_rows(width), "digit long, doc_id long, start long, stop long, run binary")
     settled = F.when(F.col("run").isNull(), F.col("doc_id"))  # nothing left to compare: any task will do
     repeated = (runs.repartition("digit", settled).sortWithinPartitions("digit", "doc_id")
                 .mapInArrow(_repeated_rows(width), "doc_id long, start long, stop long")
                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
-    return texts.join(repeated, "doc_id", "left").mapInArrow(
+    return marked.join(repeated, "doc_id", "left").select("doc_id", "text", "is_copy", "stretches").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary")
 
 
