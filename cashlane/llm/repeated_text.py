@@ -82,6 +82,8 @@ def _digit_rows(width: int):
             once = np.r_[True, (digits[1:] != digits[:-1]) | (owners[1:] != owners[:-1])][:len(digits)]
             digits, owners = digits[once], owners[once]
             third = np.r_[False, False, digits[2:] == digits[:-2]][:len(digits)]
+            order = np.argsort(owners, kind="stable")  # rows of one text side by side compress better
+            digits, owners, third = digits[order], owners[order], third[order]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digits.view(np.int64)), pa.array(ids[owners]), pa.array(np.where(third, ids[owners], -1), pa.int64(), mask=~third)],
                 ["digit", "doc_id", "known"])
@@ -101,8 +103,8 @@ def _run_rows(width: int):
             digits, owners, starts, ends = first_digits(data, offsets, width)
             lists = batch.column(2)
             shared = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy())).astype(np.uint64)
-            keys = mix(shared * _STEP + lists.flatten().to_numpy().view(np.uint64))
-            used = np.isin(mix(owners.astype(np.uint64) * _STEP + digits), keys)
+            keys = (shared << np.uint64(31)) | lists.flatten().to_numpy().astype(np.uint64)
+            used = np.isin((owners.astype(np.uint64) << np.uint64(31)) | (digits >> np.uint64(33)), keys)
             digits, owners, starts, ends = digits[used], owners[used], starts[used], ends[used]
             text, seen, runs = data.tobytes(), {}, []
             for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
@@ -110,7 +112,8 @@ def _run_rows(width: int):
                 runs.append(None if ids[seen.setdefault(run, owner)] < ids[owner] else run)
             begin = starts - offsets[owners]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digits.view(np.int64)), pa.array(ids[owners]), pa.array(begin), pa.array(begin + ends - starts + width),
+                [pa.array(digits.view(np.int64)), pa.array(ids[owners]), pa.array(begin),
+                 pa.array(begin + ends - starts + width, mask=np.array([run is not None for run in runs], bool)),
                  pa.array(runs, pa.binary())], ["digit", "doc_id", "start", "stop", "run"])
     return rows
 
@@ -149,7 +152,7 @@ def _repeated_rows(width: int):
                         found += _settle(waiting, width)
                         waiting, size = [], 0
                 if seen.setdefault(run, doc) < doc:  # the whole run stands in a smaller document
-                    found.append((doc, start, stop))
+                    found.append((doc, start, start + len(run)))
                 else:
                     waiting.append((own_digit, doc, start, run))
                     size += len(run)
@@ -212,7 +215,7 @@ def cut_repeated(docs: DataFrame, width: int = WINDOW_BYTES, id_column: str = "d
     digits = own.mapInArrow(_digit_rows(width), "digit long, doc_id long, known long")
     group = Window.partitionBy("digit", "known")
     shared = (digits.withColumn("low", F.min("doc_id").over(group)).withColumn("high", F.max("doc_id").over(group))
-              .filter("known IS NOT NULL OR low < high").groupBy("doc_id").agg(F.collect_list("digit").alias("digits")))
+              .filter("known IS NOT NULL OR low < high").groupBy("doc_id").agg(F.collect_list(F.shiftrightunsigned("digit", 33).cast("int")).alias("digits")))  # 31 bits tell a text's digits apart
     runs = own.join(shared, "doc_id", "left").mapInArrow(
         _run_rows(width), "digit long, doc_id long, start long, stop long, run binary")
     settled = F.when(F.col("run").isNull(), F.col("doc_id"))  # nothing left to compare: any task will do
