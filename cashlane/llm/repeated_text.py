@@ -26,6 +26,7 @@ from cashlane.llm.textbytes import SpanHasher, bounded, durable, mix, utf8
 WINDOW_BYTES = 50
 _PIECE = 16
 _DIGIT = 17
+_FIRST_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # enough to tell most first digits apart, and zeros compress
 #: Bytes of text gathered before a task orders the windows of some first digits.
 _BATCH_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -36,7 +37,7 @@ def first_digits(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     count = len(data) - width + 1
     if count < 1:
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-    least, covered, wanted = SpanHasher(data).windows(_PIECE), 1, width - _PIECE + 1
+    least, covered, wanted = SpanHasher(data).windows(_PIECE) & _FIRST_BITS, 1, width - _PIECE + 1
     while covered < wanted:  # the minimum over twice as many pieces, then over the rest
         step = min(covered, wanted - covered)
         least = np.minimum(least[:-step], least[step:])
