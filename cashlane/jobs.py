@@ -27,7 +27,7 @@ from cashlane.plans import (
     star,
 )
 from cashlane.sources import extract
-from cashlane.sources.storage import checkpoint_root, output_root
+from cashlane.sources.storage import checkpoint_root, output_root, write_table
 from cashlane.sources.tables import read_table, read_tables
 from cashlane.streaming import feeds
 
@@ -248,12 +248,12 @@ def credit_limit_exposure(spark: SparkSession, path: str) -> DataFrame:
 
 def fact_order(spark: SparkSession, path: str) -> DataFrame:
     """Order-line fact with customer, rep, office and product keys and line measures."""
-    return star.fact_order(read_tables(spark, path))
+    return write_table(star.fact_order(read_tables(spark, path)), _run_dir(spark, "fact_order", path))
 
 
 def fact_amount(spark: SparkSession, path: str) -> DataFrame:
     """Payment fact with customer, rep and office keys."""
-    return star.fact_amount(read_tables(spark, path))
+    return write_table(star.fact_amount(read_tables(spark, path)), _run_dir(spark, "fact_amount", path))
 
 
 def dim_product(spark: SparkSession, path: str) -> DataFrame:
@@ -336,7 +336,7 @@ def refresh_kpi_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def apply_order_changes(spark: SparkSession, path: str) -> DataFrame:
     """Order headers with the whole change feed merged in."""
-    return changes.apply_order_changes(read_tables(spark, path))
+    return write_table(changes.apply_order_changes(read_tables(spark, path)), _run_dir(spark, "apply_order_changes", path))
 
 
 def order_status_history(spark: SparkSession, path: str) -> DataFrame:
@@ -347,17 +347,18 @@ def order_status_history(spark: SparkSession, path: str) -> DataFrame:
 def stream_order_changes(spark: SparkSession, path: str) -> DataFrame:
     """Apply the change feed as a stream to the stored order table; return the table."""
     base = read_table(spark, path, "order_headers")
-    return feeds.stream_order_changes(spark, f"{path.rstrip('/')}/order_changes.parquet", base,
-                                      _run_dir(spark, "stream_order_changes", path),
-                                      _checkpoint_dir(spark, "stream_order_changes", path))
+    out = _run_dir(spark, "stream_order_changes", path)
+    merged = feeds.stream_order_changes(spark, f"{path.rstrip('/')}/order_changes.parquet", base, out,
+                                        _checkpoint_dir(spark, "stream_order_changes", path))
+    return write_table(merged, f"{out}/orders")
 
 
 def stream_customer_payments(spark: SparkSession, path: str) -> DataFrame:
     """Running per-customer payment totals kept by a stream over the payment feed."""
-    return feeds.stream_customer_payments(
-        spark, f"{path.rstrip('/')}/payments.parquet",
-        _run_dir(spark, "stream_customer_payments", path),
-        _checkpoint_dir(spark, "stream_customer_payments", path))
+    out = _run_dir(spark, "stream_customer_payments", path)
+    totals = feeds.stream_customer_payments(spark, f"{path.rstrip('/')}/payments.parquet", out,
+                                            _checkpoint_dir(spark, "stream_customer_payments", path))
+    return write_table(totals, f"{out}/totals")
 
 
 def stream_late_shipment_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashlane.operators.bases import line_totals
-from cashlane.plans import finance, logistics, sales, staff
+from cashlane.plans import finance, logistics, receivables, sales, staff
 from cashlane.sources.storage import write_table
 from cashlane.sources.tables import Tables
 
@@ -47,6 +47,16 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "below_average_payers": finance.below_average_payers,
     "late_payments": finance.late_payments,
     "payment_delay_distribution": finance.payment_delay_distribution,
+    "year_to_date_revenue": sales.year_to_date_revenue,
+    "revenue_cube": sales.revenue_cube,
+    "top_customers_per_office": staff.top_customers_per_office,
+    "rep_hierarchy_revenue": staff.rep_hierarchy_revenue,
+    "product_listing": logistics.product_listing,
+    "office_listing": logistics.office_listing,
+    "customer_account_summary": finance.customer_account_summary,
+    "credit_limit_exposure": finance.credit_limit_exposure,
+    "payment_order_allocation": receivables.payment_order_allocation,
+    "receivables_aging": receivables.receivables_aging,
 }
 
 

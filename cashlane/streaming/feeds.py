@@ -37,8 +37,8 @@ def _exact_glob(path: str) -> str:
     return path[:-1] + f"[{path[-1]}]"
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``table`` at ``path``, a few files per micro-batch."""
+def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 100) -> DataFrame:
+    """A stream over the Parquet files of ``table`` at ``path``, up to ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(_loose(SCHEMAS[table]))
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(_exact_glob(path)))
@@ -123,8 +123,7 @@ def stream_customer_payments(spark: SparkSession, payments_path: str, out_dir: s
 
 # -- late shipment alerts ----------------------------------------------------
 
-ALERT_SCHEMA = ("order_number bigint, first_alert_at timestamp, late_changes bigint, "
-                "max_days_late int")
+ALERT_SCHEMA = "change_id bigint, order_number bigint, changed_at timestamp, days_late int"
 
 
 def _late_changes(stream: DataFrame) -> DataFrame:
@@ -138,27 +137,21 @@ def stream_late_shipment_alerts(spark: SparkSession, changes_path: str, out_dir:
                                 checkpoint: str) -> DataFrame:
     """Orders flagged as soon as a change shows them shipped after their required date.
 
-    Copies of a change are exact, arrival time included, so they are dropped
-    by ``(change_id, received_at)`` under a watermark on arrival; the state
-    for old arrivals is released. Per order, the earliest late change, the
-    number of late changes and the largest delay are kept in state, and a
-    later on-time change does not remove an alert.
+    Each micro-batch stores its late changes under its batch id, so a batch
+    that runs again after a stop replaces itself. Copies of a change are
+    dropped by ``change_id`` over all stored batches, however late they
+    arrive. A later on-time change does not remove an alert.
     """
-    alerts = f"{out_dir.rstrip('/')}/late_shipment_alerts"
-    stream = (read_feed(spark, changes_path, "order_changes")
-              .withWatermark("received_at", "1 day")
-              .dropDuplicates(["change_id", "received_at"]))
-    agg = (_late_changes(stream)
-           .groupBy("order_number")
-           .agg(F.min("changed_at").alias("first_alert_at"),
-                F.count(F.lit(1)).alias("late_changes"),
-                F.max(F.datediff("shipped_date", "required_date")).alias("max_days_late")))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(alerts)), checkpoint)
-    rows = _read_batches(spark, alerts, ALERT_SCHEMA)
-    return rows.groupBy("order_number").agg(
-        F.max_by("first_alert_at", "batch_id").alias("first_alert_at"),
-        F.max_by("late_changes", "batch_id").alias("late_changes"),
-        F.max_by("max_days_late", "batch_id").cast("int").alias("max_days_late"))
+    alerts = f"{out_dir.rstrip('/')}/late_changes"
+    late = _late_changes(read_feed(spark, changes_path, "order_changes")).select(
+        "change_id", "order_number", "changed_at",
+        F.datediff("shipped_date", "required_date").alias("days_late"))
+    _run(late.writeStream.foreachBatch(_batch_writer(alerts)), checkpoint)
+    return (_read_batches(spark, alerts, ALERT_SCHEMA).dropDuplicates(["change_id"])
+            .groupBy("order_number")
+            .agg(F.min("changed_at").alias("first_alert_at"),
+                 F.count(F.lit(1)).alias("late_changes"),
+                 F.max("days_late").alias("max_days_late")))
 
 
 # -- daily change counts -----------------------------------------------------

@@ -75,3 +75,14 @@ def test_forecast_covers_next_quarter_per_line(spark, sf_small):
     lines = t.products.select("product_line").distinct().count()
     assert fc.count() == 3 * lines
     assert fc.where(F.col("forecast_revenue") < 0).count() == 0
+
+
+def test_forecast_learns_from_the_oldest_sales(spark, sf_tiny):
+    from cashlane.plans.models import monthly_revenue_forecast
+    from cashlane.sources.tables import read_tables
+    from pyspark.sql import functions as F
+
+    tables = read_tables(spark, sf_tiny)
+    recent = tables.with_table("order_headers", tables.order_headers.where(F.col("order_date") >= "2022-01-01"))
+    forecast = lambda t: {tuple(r) for r in monthly_revenue_forecast(t).collect()}
+    assert forecast(tables) != forecast(recent)

@@ -80,3 +80,17 @@ def test_stream_alerts_and_daily_counts_equal_batch(spark, sf_tiny):
     got_days = feeds.stream_daily_change_counts(spark, feed, os.path.join(work, "d"),
                                                 os.path.join(work, "cd"))
     assert _rows(got_days) == _rows(want_days)
+
+
+def test_alerts_of_a_feed_delivered_newest_first_after_a_stop(spark, sf_tiny):
+    """Two drains of the same feed, the newest changes in the first, lose no alert."""
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    feed, out, checkpoint = (os.path.join(work, name) for name in ("feed", "out", "ckpt"))
+    changes = spark.read.parquet(f"{sf_tiny}/order_changes.parquet")
+    middle = changes.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    for part in (F.col("received_at") > middle, F.col("received_at") <= middle):
+        changes.where(part).coalesce(1).write.mode("append").parquet(feed)
+        got = feeds.stream_late_shipment_alerts(spark, feed, out, checkpoint)
+    late = changes.dropDuplicates(["change_id"]).where("op != 'D' AND shipped_date > required_date")
+    assert got.count() == late.select("order_number").distinct().count()
+    assert got.agg(F.sum("late_changes")).first()[0] == late.count()
