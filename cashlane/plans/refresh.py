@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -60,6 +61,10 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
+#: Reports computed at the same time; small ones leave most of a cluster idle.
+CONCURRENT_REPORTS = 6
+
+
 def refresh_kpi_reports(t: Tables, out_dir: str) -> DataFrame:
     """Write every report under ``out_dir/<report>``, replacing the last refresh; return row counts.
 
@@ -70,9 +75,10 @@ def refresh_kpi_reports(t: Tables, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     per_order = write_table(line_totals(t), f"{out}/order_line_totals")
     t = t.with_table("order_line_totals", per_order)
-    counts = []
-    for name, report in REPORTS.items():
-        written = write_table(report(t), f"{out}/{name}")
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report_name"), "row_count"))
-    return reduce(DataFrame.unionByName, counts)
+
+    def refresh(name: str) -> DataFrame:
+        written = write_table(REPORTS[name](t), f"{out}/{name}")
+        return written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
+
+    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+        return reduce(DataFrame.unionByName, pool.map(refresh, REPORTS))
