@@ -8,11 +8,13 @@ DataFrames from another source (a JDBC extract, a stream sink) use those.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashlane.operators import bases
 from cashlane.plans import (
+    accounts,
     baskets,
     changes,
     customers,
@@ -28,10 +30,20 @@ from cashlane.plans import (
 )
 from cashlane.sources import extract
 from cashlane.sources.storage import checkpoint_root, output_root, write_table
-from cashlane.sources.tables import read_table, read_tables
+from cashlane.sources.tables import Tables, read_table, read_tables
 from cashlane.streaming import feeds
 
 
+def _job(report: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``report`` over the tables stored under a path."""
+
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return report(read_tables(spark, path))
+
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
+
+
 def _run_dir(spark: SparkSession, job: str, path: str) -> str:
     """Output folder of one job over one source folder, under the shared output root."""
     tag = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
@@ -44,204 +56,56 @@ def _checkpoint_dir(spark: SparkSession, job: str, path: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{job}/{tag}"
 
 
-def order_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Total value and line count of every order that has lines."""
-    return bases.order_totals(read_tables(spark, path))
-
-
-def rep_unpaid_ratio(spark: SparkSession, path: str) -> DataFrame:
-    """Per sales rep, customers' revenue against what they paid, with the unpaid share."""
-    return staff.rep_unpaid_ratio(read_tables(spark, path))
-
-
-def rep_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Revenue per employee who has customers, whatever the job title."""
-    return staff.rep_revenue(read_tables(spark, path))
-
-
-def rep_revenue_with_idle(spark: SparkSession, path: str) -> DataFrame:
-    """Revenue of every employee titled sales rep (any case or padding), 0 when idle."""
-    return staff.rep_revenue_with_idle(read_tables(spark, path))
-
-
-def rep_ranking(spark: SparkSession, path: str) -> DataFrame:
-    """Sales reps ranked by revenue; ties share a rank and the next rank skips."""
-    return staff.rep_ranking(read_tables(spark, path))
-
-
-def office_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Revenue per office of the customer's sales rep."""
-    return staff.office_revenue(read_tables(spark, path))
-
-
-def top_customers_per_office(spark: SparkSession, path: str) -> DataFrame:
-    """The ``k`` highest-revenue customers of each office, ties to the lower number."""
-    return staff.top_customers_per_office(read_tables(spark, path))
-
-
-def late_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Orders shipped strictly after their required date, slowest processing first."""
-    return logistics.late_orders(read_tables(spark, path))
-
-
-def late_delivery_rate(spark: SparkSession, path: str) -> DataFrame:
-    """One row: orders with a ship date, those shipped late, and the late share."""
-    return logistics.late_delivery_rate(read_tables(spark, path))
-
-
-def critical_stock(spark: SparkSession, path: str) -> DataFrame:
-    """Products whose largest single ordered line exceeds the stock on hand."""
-    return logistics.critical_stock(read_tables(spark, path))
-
-
-def max_ordered_quantity(spark: SparkSession, path: str) -> DataFrame:
-    """Largest single-line quantity of each sold product, largest first."""
-    return logistics.max_ordered_quantity(read_tables(spark, path))
-
-
-def product_listing(spark: SparkSession, path: str) -> DataFrame:
-    """The product catalogue, every column as stored."""
-    return logistics.product_listing(read_tables(spark, path))
-
-
-def office_listing(spark: SparkSession, path: str) -> DataFrame:
-    """The offices table, every column as stored."""
-    return logistics.office_listing(read_tables(spark, path))
-
-
-def average_processing_time(spark: SparkSession, path: str) -> DataFrame:
-    """One row: exact mean order-to-ship days to 2 places, and a ``4.25 days`` label."""
-    return logistics.average_processing_time(read_tables(spark, path))
-
-
-def slow_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Orders whose processing days exceed the exact, unrounded mean, slowest first."""
-    return logistics.slow_orders(read_tables(spark, path))
-
-
-def orders_not_shipped(spark: SparkSession, path: str) -> DataFrame:
-    """Orders whose status, trimmed and ignoring case, is anything but ``shipped``."""
-    return logistics.orders_not_shipped(read_tables(spark, path))
-
-
-def cancelled_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Orders with the given status, compared trimmed and ignoring case."""
-    return logistics.cancelled_orders(read_tables(spark, path))
-
-
-def repeat_customer_rate(spark: SparkSession, path: str) -> DataFrame:
-    """One row: all customers, those with more than one order with lines, and their share."""
-    return sales.repeat_customer_rate(read_tables(spark, path))
-
-
-def average_basket(spark: SparkSession, path: str) -> DataFrame:
-    """One row: mean and sum of order totals of known customers, and distinct line orders."""
-    return sales.average_basket(read_tables(spark, path))
-
-
-def product_gross_margin(spark: SparkSession, path: str) -> DataFrame:
-    """Gross margin per product line and product name over all sold lines."""
-    return sales.product_gross_margin(read_tables(spark, path))
-
-
-def product_line_margin(spark: SparkSession, path: str) -> DataFrame:
-    """Gross margin per product line plus one grand-total row."""
-    return sales.product_line_margin(read_tables(spark, path))
-
-
-def product_units_by_line(spark: SparkSession, path: str) -> DataFrame:
-    """Units sold per product, ordered by product line then units descending."""
-    return sales.product_units_by_line(read_tables(spark, path))
-
-
-def product_extremes(spark: SparkSession, path: str) -> DataFrame:
-    """The ``k`` best and worst sellers by units within each product line."""
-    return sales.product_extremes(read_tables(spark, path))
-
-
-def customer_extremes(spark: SparkSession, path: str) -> DataFrame:
-    """The ``k`` highest- and lowest-revenue customers among those with sold lines."""
-    return sales.customer_extremes(read_tables(spark, path))
-
-
-def product_line_monthly_growth(spark: SparkSession, path: str) -> DataFrame:
-    """Units per product line and month, with growth against the line's previous month with sales."""
-    return sales.product_line_monthly_growth(read_tables(spark, path))
-
-
-def office_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly revenue of every office on a dense office × month grid, with growth."""
-    return sales.office_monthly_revenue(read_tables(spark, path))
-
-
-def territory_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """The office × month grid summed per sales territory, with growth on the previous grid month."""
-    return sales.territory_monthly_revenue(read_tables(spark, path))
-
-
-def quarterly_sales_growth(spark: SparkSession, path: str) -> DataFrame:
-    """Revenue per calendar quarter with growth against the previous quarter with sales."""
-    return sales.quarterly_sales_growth(read_tables(spark, path))
-
-
-def year_to_date_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly revenue with its running year-to-date and all-time totals."""
-    return sales.year_to_date_revenue(read_tables(spark, path))
-
-
-def revenue_cube(spark: SparkSession, path: str) -> DataFrame:
-    """Revenue and units over every subset of (territory, product line, year)."""
-    return sales.revenue_cube(read_tables(spark, path))
-
-
-def customer_receivables(spark: SparkSession, path: str) -> DataFrame:
-    """Balance of customers who both bought and paid, largest outstanding first."""
-    return finance.customer_receivables(read_tables(spark, path))
-
-
-def customer_recovery_rate(spark: SparkSession, path: str) -> DataFrame:
-    """For every paying customer: revenue, payments, outstanding and the recovered share."""
-    return finance.customer_recovery_rate(read_tables(spark, path))
-
-
-def order_payment_delay(spark: SparkSession, path: str) -> DataFrame:
-    """Amount-matched (order, payment) pairs with the delay in days, by customer."""
-    return finance.order_payment_delay(read_tables(spark, path))
-
-
-def average_payment_delay(spark: SparkSession, path: str) -> DataFrame:
-    """One row: exact mean delay over all matched pairs, and a ``-0.33 jours`` label."""
-    return finance.average_payment_delay(read_tables(spark, path))
-
-
-def late_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Matched payments whose delay exceeds the payment terms, with days overdue."""
-    return finance.late_payments(read_tables(spark, path))
-
-
-def payment_delay_distribution(spark: SparkSession, path: str) -> DataFrame:
-    """Count and share of matched pairs per delay band; empty bands are omitted."""
-    return finance.payment_delay_distribution(read_tables(spark, path))
-
-
-def average_payment(spark: SparkSession, path: str) -> DataFrame:
-    """One row: exact mean payment amount rounded to whole units; NULL on no payments."""
-    return finance.average_payment(read_tables(spark, path))
-
-
-def below_average_payers(spark: SparkSession, path: str) -> DataFrame:
-    """Per customer, the mean of their individual payments below the rounded overall mean."""
-    return finance.below_average_payers(read_tables(spark, path))
-
-
-def customer_account_summary(spark: SparkSession, path: str) -> DataFrame:
-    """One account line per customer: orders, first and last order, revenue, payments, balance."""
-    return finance.customer_account_summary(read_tables(spark, path))
-
-
-def credit_limit_exposure(spark: SparkSession, path: str) -> DataFrame:
-    """Customers whose outstanding balance exceeds their credit limit, with the excess."""
-    return finance.credit_limit_exposure(read_tables(spark, path))
+order_totals = _job(bases.order_totals)
+rep_unpaid_ratio = _job(staff.rep_unpaid_ratio)
+rep_revenue = _job(staff.rep_revenue)
+rep_revenue_with_idle = _job(staff.rep_revenue_with_idle)
+rep_ranking = _job(staff.rep_ranking)
+office_revenue = _job(staff.office_revenue)
+top_customers_per_office = _job(staff.top_customers_per_office)
+late_orders = _job(logistics.late_orders)
+late_delivery_rate = _job(logistics.late_delivery_rate)
+critical_stock = _job(logistics.critical_stock)
+max_ordered_quantity = _job(logistics.max_ordered_quantity)
+product_listing = _job(logistics.product_listing)
+office_listing = _job(logistics.office_listing)
+average_processing_time = _job(logistics.average_processing_time)
+slow_orders = _job(logistics.slow_orders)
+orders_not_shipped = _job(logistics.orders_not_shipped)
+cancelled_orders = _job(logistics.cancelled_orders)
+repeat_customer_rate = _job(sales.repeat_customer_rate)
+average_basket = _job(sales.average_basket)
+product_gross_margin = _job(sales.product_gross_margin)
+product_line_margin = _job(sales.product_line_margin)
+product_units_by_line = _job(sales.product_units_by_line)
+product_extremes = _job(sales.product_extremes)
+customer_extremes = _job(sales.customer_extremes)
+product_line_monthly_growth = _job(sales.product_line_monthly_growth)
+office_monthly_revenue = _job(sales.office_monthly_revenue)
+territory_monthly_revenue = _job(sales.territory_monthly_revenue)
+quarterly_sales_growth = _job(sales.quarterly_sales_growth)
+year_to_date_revenue = _job(sales.year_to_date_revenue)
+revenue_cube = _job(sales.revenue_cube)
+customer_receivables = _job(finance.customer_receivables)
+customer_recovery_rate = _job(finance.customer_recovery_rate)
+order_payment_delay = _job(finance.order_payment_delay)
+average_payment_delay = _job(finance.average_payment_delay)
+late_payments = _job(finance.late_payments)
+payment_delay_distribution = _job(finance.payment_delay_distribution)
+average_payment = _job(finance.average_payment)
+below_average_payers = _job(finance.below_average_payers)
+customer_account_summary = _job(finance.customer_account_summary)
+credit_limit_exposure = _job(finance.credit_limit_exposure)
+product_line_price_drift = _job(sales.product_line_price_drift)
+office_headcount_productivity = _job(sales.office_headcount_productivity)
+backorder_stock_allocation = _job(logistics.backorder_stock_allocation)
+customer_ledger = _job(accounts.customer_ledger)
+customer_payment_terms_breach = _job(accounts.customer_payment_terms_breach)
+
+
+def payment_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Payments against the orders named for them; writes the remittances that fit nothing."""
+    return accounts.payment_reconciliation(read_tables(spark, path), _run_dir(spark, "payment_reconciliation", path))
 
 
 # -- star schema ---------------------------------------------------------------
@@ -256,29 +120,12 @@ def fact_amount(spark: SparkSession, path: str) -> DataFrame:
     return write_table(star.fact_amount(read_tables(spark, path)), _run_dir(spark, "fact_amount", path))
 
 
-def dim_product(spark: SparkSession, path: str) -> DataFrame:
-    """Product dimension."""
-    return star.dim_product(read_tables(spark, path))
-
-
-def dim_customer(spark: SparkSession, path: str) -> DataFrame:
-    """Customer dimension with the sales rep and office flattened in."""
-    return star.dim_customer(read_tables(spark, path))
-
-
-def dim_agency(spark: SparkSession, path: str) -> DataFrame:
-    """Office dimension with its head count."""
-    return star.dim_agency(read_tables(spark, path))
-
-
-def dim_date(spark: SparkSession, path: str) -> DataFrame:
-    """Calendar dimension over every day of order and payment activity."""
-    return star.dim_date(read_tables(spark, path))
-
-
-def office_year_measures(spark: SparkSession, path: str) -> DataFrame:
-    """Order and payment measures of the star sliced by office and year."""
-    return star.office_year_measures(read_tables(spark, path))
+dim_product = _job(star.dim_product)
+dim_customer = _job(star.dim_customer)
+dim_agency = _job(star.dim_agency)
+dim_date = _job(star.dim_date)
+office_year_measures = _job(star.office_year_measures)
+product_line_month_measures = _job(star.product_line_month_measures)
 
 
 def build_star_schema(spark: SparkSession, path: str) -> DataFrame:
@@ -289,9 +136,7 @@ def build_star_schema(spark: SparkSession, path: str) -> DataFrame:
 
 # -- preparation ---------------------------------------------------------------
 
-def conform_order_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Order headers conformed to their schema, rows missing required values set aside."""
-    return preparation.conform_order_headers(read_tables(spark, path))
+conform_order_headers = _job(preparation.conform_order_headers)
 
 
 def conform_source_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -302,18 +147,12 @@ def conform_source_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, path: str) -> DataFrame:
     """Write and return the per-table count of rows breaking each quality check."""
-    return preparation.write_quality_profile(read_tables(spark, path),
+    return preparation.write_quality_profile(read_tables(spark, path, declared=False),
                                              _run_dir(spark, "quality", path))
 
 
-def orphan_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Order lines whose order is missing from the order headers."""
-    return preparation.orphan_order_lines(read_tables(spark, path))
-
-
-def duplicate_line_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Order-line values that occur more than once, with their number of copies."""
-    return preparation.duplicate_line_rows(read_tables(spark, path))
+orphan_order_lines = _job(preparation.orphan_order_lines)
+duplicate_line_rows = _job(preparation.duplicate_line_rows)
 
 
 def load_source_database(spark: SparkSession, path: str) -> DataFrame:
@@ -339,9 +178,7 @@ def apply_order_changes(spark: SparkSession, path: str) -> DataFrame:
     return write_table(changes.apply_order_changes(read_tables(spark, path)), _run_dir(spark, "apply_order_changes", path))
 
 
-def order_status_history(spark: SparkSession, path: str) -> DataFrame:
-    """Each order's status history as validity intervals."""
-    return changes.order_status_history(read_tables(spark, path))
+order_status_history = _job(changes.order_status_history)
 
 
 def stream_order_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -379,68 +216,20 @@ def stream_daily_change_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # -- customers, receivables, staff -------------------------------------------------
 
-def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly retention of first-order-month cohorts."""
-    return customers.customer_cohort_retention(read_tables(spark, path))
-
-
-def customer_reorder_interval(spark: SparkSession, path: str) -> DataFrame:
-    """Mean and longest gap between consecutive orders of each repeat customer."""
-    return customers.customer_reorder_interval(read_tables(spark, path))
-
-
-def customer_rfm_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Recency, frequency and monetary quintile scores."""
-    return customers.customer_rfm_segments(read_tables(spark, path))
-
-
-def payment_order_allocation(spark: SparkSession, path: str) -> DataFrame:
-    """Payments allocated to orders oldest first: paid, open and fully-paid day per order."""
-    return receivables.payment_order_allocation(read_tables(spark, path))
-
-
-def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
-    """Open receivables per customer and age band after oldest-first allocation."""
-    return receivables.receivables_aging(read_tables(spark, path))
-
-
-def rep_hierarchy_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Own and team revenue of every employee along the management tree."""
-    return staff.rep_hierarchy_revenue(read_tables(spark, path))
+customer_cohort_retention = _job(customers.customer_cohort_retention)
+customer_reorder_interval = _job(customers.customer_reorder_interval)
+customer_rfm_segments = _job(customers.customer_rfm_segments)
+payment_order_allocation = _job(receivables.payment_order_allocation)
+receivables_aging = _job(receivables.receivables_aging)
+rep_hierarchy_revenue = _job(staff.rep_hierarchy_revenue)
 
 
 # -- baskets, sketches and models ------------------------------------------------
 
-def product_pair_affinity(spark: SparkSession, path: str) -> DataFrame:
-    """Product pairs often bought together, with counts and lift."""
-    return baskets.product_pair_affinity(read_tables(spark, path))
-
-
-def frequent_product_sets(spark: SparkSession, path: str) -> DataFrame:
-    """Product sets bought together in at least half a percent of orders."""
-    return baskets.frequent_product_sets(read_tables(spark, path))
-
-
-def approx_distinct_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """Estimated distinct ordering customers per month."""
-    return models.approx_distinct_customers_by_month(read_tables(spark, path))
-
-
-def approx_order_total_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    """Approximate median and upper percentiles of order totals."""
-    return models.approx_order_total_quantiles(read_tables(spark, path))
-
-
-def customer_kmeans_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Customers clustered by recency, frequency and value."""
-    return models.customer_kmeans_segments(read_tables(spark, path))
-
-
-def order_lateness_model(spark: SparkSession, path: str) -> DataFrame:
-    """Lateness classifier trained on older orders, scored on the newest."""
-    return models.order_lateness_model(read_tables(spark, path))
-
-
-def monthly_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
-    """Next quarter's monthly revenue forecast per product line."""
-    return models.monthly_revenue_forecast(read_tables(spark, path))
+product_pair_affinity = _job(baskets.product_pair_affinity)
+frequent_product_sets = _job(baskets.frequent_product_sets)
+approx_distinct_customers_by_month = _job(models.approx_distinct_customers_by_month)
+approx_order_total_quantiles = _job(models.approx_order_total_quantiles)
+customer_kmeans_segments = _job(models.customer_kmeans_segments)
+order_lateness_model = _job(models.order_lateness_model)
+monthly_revenue_forecast = _job(models.monthly_revenue_forecast)

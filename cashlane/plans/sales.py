@@ -10,6 +10,7 @@ from cashlane.functions.exact import (
     exact_mean,
     labelled,
     line_revenue,
+    norm_text,
     pct,
 )
 from cashlane.operators.bases import (
@@ -236,6 +237,39 @@ def territory_monthly_revenue(t: Tables) -> DataFrame:
                     "revenue", "growth_pct"))
 
 
+def office_headcount_productivity(t: Tables) -> DataFrame:
+    """Monthly revenue of every office per sales rep, to compare offices of different size.
+
+    Reps are counted as the staff stands now, as no history of it is kept. An
+    office without reps has NULL revenue per rep.
+    """
+    reps = (t.employees.where(norm_text("job_title") == "sales rep")
+            .groupBy(F.trim("office_code").alias("office_code")).agg(F.count(F.lit(1)).alias("rep_count")))
+    return (_office_month_grid(t).join(reps, "office_code", "left")
+            .withColumn("rep_count", F.coalesce("rep_count", F.lit(0).cast("bigint")))
+            .select("office_code", "city", "month_start", "rep_count", "revenue",
+                    exact_mean("revenue", "rep_count", 2).alias("revenue_per_rep")))
+
+
+def product_line_price_drift(t: Tables) -> DataFrame:
+    """Mean price charged per product line and month as a percentage of list price, with its change.
+
+    The change is against the line's previous month with sales. Lines are reduced
+    to (product code, month) before the product join.
+    """
+    months = t.order_headers.select("order_number", F.trunc("order_date", "month").alias("month_start"))
+    per_code = (t.order_details.join(months, "order_number", "inner")
+                .groupBy("product_code", "month_start")
+                .agg(F.sum(line_revenue()).alias("charged"), F.sum(F.col("quantity_ordered").cast("bigint")).alias("units")))
+    listed = F.col("units").cast("decimal(20,0)") * F.col("msrp")
+    month_before = Window.partitionBy("product_line").orderBy("month_start")
+    return (per_code.join(t.products.select("product_code", "product_line", "msrp"), "product_code", "inner")
+            .groupBy("product_line", "month_start")
+            .agg(pct(F.sum("charged"), F.sum(listed)).alias("price_pct"))
+            .withColumn("change_points", (F.col("price_pct") - F.lag("price_pct").over(month_before)).cast(MONEY))
+            .select("product_line", F.date_format("month_start", MONTH_TEXT).alias("month"), "price_pct", "change_points"))
+
+
 def quarterly_sales_growth(t: Tables) -> DataFrame:
     """Revenue per calendar quarter with growth against the previous quarter with sales.
 

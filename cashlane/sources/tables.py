@@ -1,13 +1,13 @@
-"""The seven order-to-cash tables and the order change feed.
+"""The order-to-cash tables: operational tables, the order change feed, remittances and payment terms.
 
-``Tables`` is the one argument every report takes. It holds lazy DataFrames,
-so a report reads only the columns and rows it needs: Catalyst prunes the
+``Tables`` is the one argument every report takes. It opens a table when a report
+first asks for it, as a lazy DataFrame, so a report reads only the columns and rows it needs: Catalyst prunes the
 Parquet scans and pushes filters into them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -69,6 +69,10 @@ SCHEMAS: dict[str, StructType] = {
         ("customer_number", L, False), ("order_date", D, False),
         ("required_date", D, False), ("shipped_date", D, True), ("status", S, True),
         ("comments", S, True)),
+    "remittances": _schema(
+        ("customer_number", L, False), ("check_number", S, False), ("order_number", L, False),
+        ("applied_amount", MONEY12, False)),
+    "customer_terms": _schema(("customer_number", L, False), ("terms_days", I, True)),
 }
 
 # Key columns of the tables whose rows are unique by key.
@@ -84,44 +88,44 @@ SOURCE_TABLES = ("offices", "employees", "customers", "products",
                  "order_headers", "order_details", "payments")
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazy DataFrames of the operational tables."""
-
-    offices: DataFrame
-    employees: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    order_headers: DataFrame
-    order_details: DataFrame
-    payments: DataFrame
-    order_changes: DataFrame | None = None
-    # Optional precomputed per-order line totals (order_number, revenue,
-    # line_count); when set, reports start from it instead of the lines.
+    """The tables as attributes, such as ``t.payments``; each is opened when first used.
+
+    ``order_line_totals`` may hold precomputed totals per order (order_number,
+    revenue, line_count); reports then start from it instead of the lines.
+    """
+
     order_line_totals: DataFrame | None = None
 
+    def __init__(self, open_table: Callable[[str], DataFrame], **frames: DataFrame) -> None:
+        self._open_table = open_table
+        self.__dict__.update(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        self.__dict__[name] = self._open_table(name)
+        return self.__dict__[name]
+
     def get(self, name: str) -> DataFrame:
-        df = getattr(self, name)
-        if df is None:
-            raise ValueError(f"table {name!r} was not loaded")
-        return df
+        return getattr(self, name)
 
-    def names(self) -> list[str]:
-        return [f.name for f in fields(self) if getattr(self, f.name) is not None]
+    def with_table(self, name: str, df: DataFrame) -> Tables:
+        """The same tables with ``df`` in place of one."""
+        frames = {k: v for k, v in self.__dict__.items() if k != "_open_table"}
+        return Tables(self._open_table, **{**frames, name: df})
 
-    def with_table(self, name: str, df: DataFrame) -> "Tables":
-        return replace(self, **{name: df})
 
+def read_tables(spark: SparkSession, path: str, fmt: str = "parquet", declared: bool = True) -> Tables:
+    """The tables stored as ``{path}/{name}.{fmt}``; see :func:`read_table`."""
+    return Tables(lambda name: read_table(spark, path, name, fmt, declared))
 
-def read_tables(spark: SparkSession, path: str, fmt: str = "parquet",
-                with_changes: bool = True) -> Tables:
-    """Read every table stored as ``{path}/{name}.{fmt}``."""
-    reader = spark.read.format(fmt)
-    names = list(SOURCE_TABLES) + (["order_changes"] if with_changes else [])
-    dfs = {n: reader.load(f"{path.rstrip('/')}/{n}.{fmt}") for n in names}
-    return Tables(**dfs)
 
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", declared: bool = True) -> DataFrame:
+    """Read one table stored as ``{path}/{name}.{fmt}`` with its declared schema, else with the columns the files have.
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table stored as ``{path}/{name}.{fmt}``."""
-    return spark.read.format(fmt).load(f"{path.rstrip('/')}/{name}.{fmt}")
+    With the declared schema a column that the files lack reads as NULL; checks of
+    raw extracts therefore look at the files' own columns.
+    """
+    reader = spark.read.format(fmt)
+    return (reader.schema(SCHEMAS[name]) if declared else reader).load(f"{path.rstrip('/')}/{name}.{fmt}")

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("offices", "employees", "customers", "products", "order_headers",
-          "order_details", "payments", "order_changes")
+          "order_details", "payments", "order_changes", "remittances", "customer_terms")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
