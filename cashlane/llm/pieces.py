@@ -24,6 +24,7 @@ from cashlane.llm.textbytes import SpanHasher, bounded, mix, utf8
 #: A word of more bytes is cut at the next character after so many.
 WORD_BYTES = 60
 _SPACE_MARK = "▁"
+_BEGINNING_BITS = np.uint64(21)
 _BYTE_WEIGHT = -30.0  # single bytes only where no piece covers a character
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = 2.0**-53 * (1 - 1e-9)  # from 53 bits to a number so far below 1 that adding a rank can't round it up
@@ -39,6 +40,7 @@ class Pieces:
     weights: np.ndarray
     longest: int
     byte_ids: np.ndarray
+    beginnings: np.ndarray  # whether some piece may begin with bytes of this hash, by its first bits
 
 
 @functools.cache
@@ -60,11 +62,14 @@ def load_pieces(model_file: str) -> Pieces:
             if _SPACE_MARK not in piece[1:]:  # each space starts a word of its own
                 usable.append(i)
     offsets = np.cumsum([0, *(len(data[i]) for i in usable)])
-    hashes = SpanHasher(np.frombuffer(b"".join(data[i] for i in usable), np.uint8)).spans(offsets[:-1], offsets[1:])
+    hasher = SpanHasher(np.frombuffer(b"".join(data[i] for i in usable), np.uint8))
+    hashes = hasher.spans(offsets[:-1], offsets[1:])
+    beginnings = np.zeros(1 << int(_BEGINNING_BITS), bool)
+    beginnings[hasher.spans(np.repeat(offsets[:-1], np.diff(offsets)), np.arange(1, offsets[-1] + 1)) >> (np.uint64(64) - _BEGINNING_BITS)] = True
     order = np.argsort(hashes)
     ids = np.array(usable)[order]
     ranks = np.array([-model.get_score(int(i)) for i in ids])
-    return Pieces(data, hashes[order], ids, -np.log(10 + ranks), max(len(data[i]) for i in usable), byte_ids)
+    return Pieces(data, hashes[order], ids, -np.log(10 + ranks), max(len(data[i]) for i in usable), byte_ids, beginnings)
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,8 +86,9 @@ def _lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pie
     """Edges into each byte position of the given words, sorted by position, with each position's share by edge.
 
     Positions are numbered through all words, one more than bytes for each.
-    Returns each word's last position, and per edge its piece, the position it
-    comes from, and its position's number plus the cumulated shares so far.
+    Returns each word's last position; per edge its piece, the position it comes
+    from, and its position's rank plus the shares of the edges before it; and per
+    position its rank and its last edge.
     """
     sizes = ends - starts
     last = np.cumsum(sizes + 1) - 1
@@ -95,6 +101,9 @@ def _lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pie
         fits = left >= length
         at, node, left = at[fits], node[fits], left[fits]
         hashes = hasher.spans(at, at + length)
+        # Few places can still begin a longer piece after some bytes; only they are looked up and carried on.
+        begun = pieces.beginnings[hashes >> (np.uint64(64) - _BEGINNING_BITS)]
+        at, node, left, hashes = at[begun], node[begun], left[begun], hashes[begun]
         found = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces.hashes) - 1)
         known = pieces.hashes[found] == hashes
         origin.append(node[known])
@@ -102,28 +111,30 @@ def _lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pie
         piece.append(pieces.ids[found[known]])
         weight.append(pieces.weights[found[known]] * sharpness)
     origin, target, piece, weight = map(np.concatenate, (origin, target, piece, weight))
-    depth = target - np.repeat(last - sizes, sizes + 1)[target]
-    order = np.lexsort((target, depth))  # all edges to the first bytes of words, then to the second, ...
-    origin, target, piece, weight, depth = origin[order], target[order], piece[order], weight[order], depth[order]
-    total, shares = np.zeros(last[-1] + 1), np.empty(len(order))
-    edges = np.searchsorted(depth, np.arange(1, depth[-1] + 2))
-    for first, stop in zip(edges[:-1], edges[1:]):
-        ways = total[origin[first:stop]] + weight[first:stop]
-        groups = np.flatnonzero(np.r_[True, np.diff(target[first:stop]) != 0])
+    by_target = np.argsort(target, kind="stable")
+    origin, target, piece, weight = origin[by_target], target[by_target], piece[by_target], weight[by_target]
+    depth = (target - np.repeat(last - sizes, sizes + 1)[target]).astype(np.uint16)
+    by_depth = np.argsort(depth, kind="stable")  # all edges to the first bytes of words, then to the second, ...
+    total, shares = np.zeros(last[-1] + 1), np.empty(len(target))
+    stops = np.cumsum(np.bincount(depth))
+    for first, stop in zip(stops[:-1], stops[1:]):
+        edges = by_depth[first:stop]
+        goals, ways = target[edges], total[origin[edges]] + weight[edges]
+        groups = np.flatnonzero(np.r_[True, np.diff(goals) != 0])
         counts = np.diff(np.r_[groups, stop - first])
         highest = np.maximum.reduceat(ways, groups)
         ways = np.exp(ways - np.repeat(highest, counts))
         sums = np.add.reduceat(ways, groups)
-        total[target[first:stop][groups]] = highest + np.log(sums)
-        shares[first:stop] = ways / np.repeat(sums, counts)
-    order = np.argsort(target, kind="stable")
-    target, shares = target[order], np.cumsum(shares[order])
+        total[goals[groups]] = highest + np.log(sums)
+        shares[edges] = ways / np.repeat(sums, counts)
     # Every position's shares add up to 1, so the running sum before it is its rank among positions.
-    rank = np.cumsum(np.r_[0, np.diff(target) != 0])
-    ranks = np.zeros(last[-1] + 1)
-    ranks[target] = rank
-    closing = np.r_[np.diff(target) != 0, True]
-    return last, piece[order], origin[order], np.where(closing, rank + 1, np.minimum(shares, rank + 1)), ranks
+    closing = np.flatnonzero(np.r_[np.diff(target) != 0, True])
+    rank = np.repeat(np.arange(len(closing)), np.diff(np.r_[-1, closing]))
+    shares = np.minimum(np.cumsum(shares), rank + 1)
+    shares[closing] = rank[closing] + 1
+    ranks, final = np.zeros(last[-1] + 1), np.zeros(last[-1] + 1, np.int64)
+    ranks[target[closing]], final[target[closing]] = rank[closing], closing
+    return last, piece, origin, np.r_[0, shares[:-1]], ranks, final
 
 
 def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, sharpness: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +147,7 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, sharpness:
     data, offsets = utf8(pc.binary_join_element_wise("", texts.take(filled), " "))
     starts, ends, owners = _words(data, offsets)
     _, examples, words = np.unique(SpanHasher(data).spans(starts, ends), return_index=True, return_inverse=True)
-    last, piece, origin, shares, ranks = _lattice(data, starts[examples], ends[examples], pieces, sharpness)
+    last, piece, origin, floors, ranks, final = _lattice(data, starts[examples], ends[examples], pieces, sharpness)
     first = last - (ends - starts)[examples]
     number = np.arange(len(words)) - np.searchsorted(owners, owners)
     chance = mix(mix(keys[filled.to_numpy()][owners] + np.array([seed], np.uint64) * _STEP) + number.astype(np.uint64))
@@ -144,7 +155,11 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, sharpness:
     lengths = np.zeros(len(words), np.int64)
     while len(active):
         chance = mix(chance + _STEP)
-        edge = np.searchsorted(shares, ranks[at] + (chance >> np.uint64(11)) * _UNIT, side="right")
+        point, edge = ranks[at] + (chance >> np.uint64(11)) * _UNIT, final[at]
+        above = np.flatnonzero(floors[edge] > point)
+        while len(above):  # long pieces come last and are likeliest, so few steps back are needed
+            edge[above] -= 1
+            above = above[floors[edge[above]] > point[above]]
         drawn.append((active, piece[edge]))
         lengths[active] += 1
         at = origin[edge]
