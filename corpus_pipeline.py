@@ -25,8 +25,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null or empty text, numbers, signs."""
+    """Drop documents that are in no language: null or empty text, numbers, signs.
+
+    Without labels no language can be learned; then every text with a letter stays.
+    """
     model = language.fit_model(*language.labelled_sample(docs))
+    if not model.languages:
+        return _without(docs, docs.filter(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
     return _without(docs, language.detect(docs, model).filter(F.col("lang_pred") == language.UNKNOWN))
 
 

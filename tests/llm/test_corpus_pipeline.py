@@ -40,6 +40,12 @@ def test_each_stage_decides(spark, texts, tmp_path):
     assert {r.doc_id for r in packed} == left
 
 
+def test_texts_without_any_label_stay(spark, texts):
+    docs = spark.createDataFrame([(i, t, None, None, len(t or "")) for i, t in [*texts.items(), (34, "1 é"), (35, "你好")]], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == (set(texts) | {34, 35}) - {30, 31, 32}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
