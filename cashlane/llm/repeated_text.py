@@ -71,22 +71,23 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, labels: np.ndarray, d
 
 def _digit_rows(width: int):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text and first digit. From a digit's third text of a slice on, it is known to be shared."""
+        """One row per document and first digit. From a digit's third document of a slice on, it is known to be shared."""
         for batch in bounded(batches, 1):
             batch = batch.filter(batch.column(0).is_valid())
             if not batch.num_rows:
                 continue
             ids = batch.column(0).to_numpy()
             digits, owners, _, _ = first_digits(*utf8(batch.column(1)), width)
-            order = np.lexsort((owners, digits))
-            digits, owners = digits[order], owners[order]
-            once = np.r_[True, (digits[1:] != digits[:-1]) | (owners[1:] != owners[:-1])][:len(digits)]
-            digits, owners = digits[once], owners[once]
+            docs = ids[owners]  # rows that repeat an id are one document
+            order = np.lexsort((docs, digits))
+            digits, docs = digits[order], docs[order]
+            once = np.r_[True, (digits[1:] != digits[:-1]) | (docs[1:] != docs[:-1])][:len(digits)]
+            digits, docs = digits[once], docs[once]
             third = np.r_[False, False, digits[2:] == digits[:-2]][:len(digits)]
-            order = np.argsort(owners, kind="stable")  # rows of one text side by side compress better
-            digits, owners, third = digits[order], owners[order], third[order]
+            order = np.argsort(docs, kind="stable")  # rows of one document side by side compress better
+            digits, docs, third = digits[order], docs[order], third[order]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digits.view(np.int64)), pa.array(ids[owners]), pa.array(np.where(third, ids[owners], -1), pa.int64(), mask=~third)],
+                [pa.array(digits.view(np.int64)), pa.array(docs), pa.array(np.where(third, docs, -1), pa.int64(), mask=~third)],
                 ["digit", "doc_id", "known"])
     return rows
 

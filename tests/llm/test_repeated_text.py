@@ -46,10 +46,19 @@ def made_texts():
 def test_cuts_equal_brute_force(spark, monkeypatch, width, batch):
     monkeypatch.setattr(repeated_text, "_BATCH_BYTES", batch)
     texts = made_texts()
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "'x' AS digit", "0 AS start")
+    rows = [row for i, row in enumerate(texts.items()) for _ in range(1 + i % 3)]  # some documents are stored more than once
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS digit", "0 AS start")
     assert got(cut_repeated(docs, width)) == expected(texts, width)
 
 
+def test_a_document_stored_twice_still_counts_as_the_first(spark):
+    passage = "".join(random.Random(3).choices("abcdefgh ", k=200))
+    texts = {5: f"{passage} and an end", 7: f"a start and {passage}"}
+    docs = spark.createDataFrame([(5, texts[5]), (5, texts[5]), (7, texts[7])], "doc_id long, text string")
+    found = got(cut_repeated(docs))
+    assert found == expected(texts, 50) and found[7][1] >= 200
+
+
 def test_sample_documents(spark, sf_tiny):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_tiny}/documents.parquet").collect()}
     want = {i: (n, r, s, hashlib.sha256(kept).hexdigest()) for i, (n, r, s, kept) in expected(texts, 50).items()}
