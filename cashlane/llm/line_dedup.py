@@ -62,56 +62,67 @@ def _counts(references: DataFrame) -> DataFrame:
     return references.groupBy("shard", "key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
 
 
-def _update_filter(rows: pd.DataFrame) -> pd.DataFrame:
-    """One shard's filters after its changes; a full filter gets another beside it."""
-    old = rows["filters"].dropna()
-    filters = [CuckooFilter.from_bytes(data) for data in (old.iloc[0] if len(old) else [])]
-    changes = rows[rows["key"].notna()]
-    numbers = np.array([int.from_bytes(key[:8], "little") for key in changes["key"]], np.uint64)
-    added = changes["added"].to_numpy(bool)
-    leaving = numbers[~added]
-    for each in filters:
-        inside = each.contains(leaving)
-        each.delete(leaving[inside])
-        leaving = leaving[~inside]
-    waiting = np.unique(numbers[added])
-    for each in filters:
-        waiting = each.insert(waiting)
-    size = len(waiting)
-    while len(waiting):
-        filters.append(CuckooFilter.sized_for(size))
-        waiting = filters[-1].insert(waiting)
+def _numbers(keys: Iterable[bytes]) -> np.ndarray:
+    return np.array([int.from_bytes(key[:8], "little") for key in keys], np.uint64)
+
+
+def _new_filter(rows: pd.DataFrame) -> pd.DataFrame:
+    """The filter of one shard from all its shared keys."""
+    numbers = np.unique(_numbers(rows["key"]))
+    size = len(numbers)
+    while len((made := CuckooFilter.sized_for(size)).insert(numbers)):
         size *= 2
-    return pd.DataFrame({"shard": rows["shard"].iloc[:1], "filters": [[each.to_bytes() for each in filters]]})
+    return pd.DataFrame({"shard": rows["shard"].iloc[:1], "filter": [made.to_bytes()]})
 
 
-def _changed_filters(filters: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """``changes`` has shard, key and added; shards without a change keep their filters."""
-    rows = changes.selectExpr("shard", "key", "added", "CAST(NULL AS array<binary>) AS filters")
-    if filters is not None:
-        rows = rows.unionByName(filters.selectExpr("shard", "CAST(NULL AS binary) AS key", "false AS added", "filters"))
-    return durable(rows.groupBy("shard").applyInPandas(_update_filter, "shard int, filters array<binary>"))
+def _update_filter(rows: pd.DataFrame) -> pd.DataFrame:
+    """One shard's filter after its changes, or null if it has no room for them."""
+    old, changes = rows["filter"].dropna(), rows[rows["key"].notna()]
+    if not len(old):
+        return _new_filter(changes)
+    changed, added = CuckooFilter.from_bytes(old.iloc[0]), changes["added"].to_numpy(bool)
+    numbers = _numbers(changes["key"])
+    changed.delete(numbers[~added])
+    full = len(changed.insert(np.unique(numbers[added]))) > 0
+    return pd.DataFrame({"shard": rows["shard"].iloc[:1], "filter": [None if full else changed.to_bytes()]})
+
+
+def _changed_filters(filters: DataFrame | None, changes: DataFrame, counts: DataFrame) -> DataFrame:
+    """``changes`` has shard, key and added; shards without a change keep their filter.
+
+    A full filter gives way to a larger one made from ``counts``. A second filter
+    beside it would not do: a key to delete may seem to lie in either, and taking it
+    out of the wrong one would lose another key.
+    """
+    rows = changes.selectExpr("shard", "key", "added", "CAST(NULL AS binary) AS filter")
+    if filters is None:
+        return durable(rows.groupBy("shard").applyInPandas(_new_filter, "shard int, filter binary"))
+    rows = rows.unionByName(filters.selectExpr("shard", "CAST(NULL AS binary) AS key", "false AS added", "filter"))
+    changed = durable(rows.groupBy("shard").applyInPandas(_update_filter, "shard int, filter binary"))
+    full = changed.filter("filter IS NULL").select("shard")
+    if full.isEmpty():
+        return changed
+    shared = counts.filter("documents > 1").join(full, "shard", "left_semi").select("shard", "key")
+    return durable(changed.filter("filter IS NOT NULL").unionByName(
+        shared.groupBy("shard").applyInPandas(_new_filter, "shard int, filter binary")))
 
 
 def _probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shard with its filters first, those whose key a filter may hold."""
-    shard, filters = None, []
+    """Of rows sorted by shard with its filter first, those whose key the filter may hold."""
+    shard, known = None, None
     for batch in batches:
         shards = batch.column(0).to_numpy()
         edges = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1], True]) if len(shards) else []
         for start, stop in zip(edges[:-1], edges[1:]):
             part = batch.slice(start, stop - start)
             if shards[start] != shard:
-                shard, filters = shards[start], []
+                shard, known = shards[start], None
             held = part.column(3).is_valid().to_numpy(zero_copy_only=False)
             for data in part.column(3).filter(pa.array(held)).to_pylist():
-                filters = [CuckooFilter.from_bytes(each) for each in data]
+                known = CuckooFilter.from_bytes(data)
             lines = part.filter(pa.array(~held)).select([1, 2])
-            numbers = np.array([int.from_bytes(key[:8], "little") for key in lines.column(1).to_pylist()], np.uint64)
-            hits = np.zeros(len(numbers), bool)
-            for each in filters:
-                hits |= each.contains(numbers)
-            yield lines.filter(pa.array(hits))
+            if known is not None:
+                yield lines.filter(pa.array(known.contains(_numbers(lines.column(1).to_pylist()))))
 
 
 @dataclass(frozen=True)
@@ -132,7 +143,7 @@ class LineIndex:
         references = references.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
         counts = durable(_counts(references))
         shared = counts.filter("documents > 1").select("shard", "key", F.lit(True).alias("added"))
-        return cls(references, counts, _changed_filters(None, shared), shards, min_code_points)
+        return cls(references, counts, _changed_filters(None, shared, counts), shards, min_code_points)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with more documents; ids that it holds already are replaced."""
@@ -157,20 +168,20 @@ class LineIndex:
         after = recounted.filter("documents > 1").select("shard", "key")
         changes = (after.join(before, ["shard", "key"], "left_anti").withColumn("added", F.lit(True))
                    .unionByName(before.join(after, ["shard", "key"], "left_anti").withColumn("added", F.lit(False))))
-        return replace(self, references=references, counts=counts, filters=_changed_filters(self.filters, changes))
+        return replace(self, references=references, counts=counts, filters=_changed_filters(self.filters, changes, counts))
 
     def repeated(self) -> DataFrame:
         """doc_id and key of every line that a document with a smaller id holds too."""
         group = F.pmod(F.xxhash64("doc_id"), F.lit(PROBE_GROUPS)).cast("int")
         kind = self.references.schema["doc_id"].dataType.simpleString()
-        lines = self.references.select("shard", "doc_id", "key", F.expr("CAST(NULL AS array<binary>)").alias("filters"),
+        lines = self.references.select("shard", "doc_id", "key", F.expr("CAST(NULL AS binary)").alias("filter"),
                                        group.alias("probe_group"))
         filters = self.filters.select(
-            "shard", F.expr(f"CAST(NULL AS {kind})").alias("doc_id"), F.expr("CAST(NULL AS binary)").alias("key"), "filters",
+            "shard", F.expr(f"CAST(NULL AS {kind})").alias("doc_id"), F.expr("CAST(NULL AS binary)").alias("key"), "filter",
             F.explode(F.sequence(F.lit(0), F.lit(PROBE_GROUPS - 1))).alias("probe_group"))
         candidates = (lines.unionByName(filters).repartition("shard", "probe_group")
-                      .sortWithinPartitions("shard", "probe_group", F.col("filters").isNull())
-                      .select("shard", "doc_id", "key", "filters").mapInArrow(_probe, f"doc_id {kind}, key binary"))
+                      .sortWithinPartitions("shard", "probe_group", F.col("filter").isNull())
+                      .select("shard", "doc_id", "key", "filter").mapInArrow(_probe, f"doc_id {kind}, key binary"))
         shared = self.counts.filter("documents > 1").select("key", "first_doc")
         return candidates.join(shared, "key").filter("doc_id != first_doc").select("doc_id", "key")
 

@@ -71,6 +71,16 @@ def test_insertions_and_deletions_give_the_index_of_what_is_left(spark, texts):
     assert got(frame(left), index) == expected(left)
 
 
+def test_deletions_from_a_shard_that_outgrew_its_filter_lose_no_other_line(spark):
+    early, late = ("\n".join(f"{name} line {i:05d}" for i in range(n)) for name, n in (("early", 50), ("late", 40_000)))
+    texts = {0: early, 1: early, 2: late, 3: late}
+    frame = lambda ids: spark.createDataFrame([(i, texts[i]) for i in ids], "doc_id long, text string")
+    index = LineIndex.build(frame([0, 1])).insert(frame([2, 3]))
+    assert got(frame(texts), index) == expected(texts)
+    left = {i: texts[i] for i in (0, 1, 2)}
+    assert got(frame(left), index.delete(frame([3]))) == expected(left)
+
+
 def test_empty_table_and_missing_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert got(empty, LineIndex.build(empty)) == {}
