@@ -3,8 +3,10 @@
 Pages of one host are merged into a style tree: a node for every path of block
 elements, with how its branches look and read on each page. Branches that look
 and read alike everywhere have little entropy and are the site's frame, not the
-page's content; they are cut from each page. Where the markup itself names a
-branch (a footer, an article), the name decides.
+page's content; they are cut from each page. Branches of one page that share a path and
+names can't be told apart by their place, so each is judged by its own text: it
+goes if most pages have it word for word. Where the markup itself names a branch
+(a footer, an article), the name decides.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -26,6 +29,8 @@ from cashlane.llm.url_filter import host_and_path
 MIN_PAGES = 5
 #: Branches below this mean of presentation and content entropy (0: always alike, 1: never) are cut.
 MIN_IMPORTANCE = 0.25
+#: One of several branches alike in path and names is cut if this share of the pages has its very text.
+COMMON_SHARE = 0.5
 #: Cut branches of all hosts are broadcast up to this number, else joined by host.
 BROADCAST_BRANCHES = 100_000
 #: Pages of one host are joined in so many groups.
@@ -106,6 +111,27 @@ def parse(source: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     return nodes, blocks
 
 
+def _text_digests(nodes: list[_Node], blocks: list[tuple[int, str]]) -> list[int]:
+    """A digest of all text in each element, 0 if it has none."""
+    texts = [0] * len(nodes)
+    for place, text in blocks:
+        data = text.encode("utf-8", "replace")
+        while place >= 0:
+            texts[place] = zlib.crc32(data, texts[place])
+            place = nodes[place].parent
+    return texts
+
+
+def _repeated_keys(nodes: list[_Node]) -> set[int]:
+    """Keys that several containers of the page share."""
+    return {key for key, n in Counter(node.key for node in nodes if node.tag in _CONTAINERS).items() if n > 1}
+
+
+def _own_key(key: int, words: int) -> int:
+    """The key of a branch that is told from others of its kind by its text."""
+    return key << 31 ^ words
+
+
 def _marked(node: _Node, names: frozenset[str]) -> bool:
     return any(part in names for name in node.names for part in re.split(r"[^a-z]+", name))
 
@@ -122,30 +148,32 @@ def main_text(source: str, cut: frozenset[int] = frozenset()) -> str:
         while main[place] == "main" and node.parent >= 0 and not nodes[node.parent].holds_main:
             node = nodes[node.parent]
             node.holds_main = True
+    keys = [node.key for node in nodes]
+    if cut and (repeated := _repeated_keys(nodes)):
+        keys = [_own_key(key, words) if key in repeated else key for key, words in zip(keys, _text_digests(nodes, blocks))]
     has_main, kept = "main" in main, []
-    for node, kind in zip(nodes, main):
+    for node, kind, key in zip(nodes, main, keys):
         above, in_main = kept[node.parent] if node.parent >= 0 else (True, not has_main)
         unwanted = node.tag in _FRAME_TAGS or (
             node.tag not in ("", "html", "body") and kind != "main" and not node.holds_main
-            and (_marked(node, _FRAME_NAMES) or (node.tag in _CONTAINERS and node.key in cut)))
+            and (_marked(node, _FRAME_NAMES) or (node.tag in _CONTAINERS and key in cut)))
         kept.append((above and not unwanted, in_main or kind == "main"))
     return "\n".join(text for place, text in blocks if all(kept[place]))
 
 
 def _branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each container of each page: its key, and digests of how it looks (tags within) and reads, and of the page."""
+    """Each container of each page: its key, and digests of how it looks (tags within) and reads, and of the page.
+
+    Containers that share a key have no look; one more row without words counts their page.
+    """
     for batch in bounded(batches, 1):
         rows = []
         for host, source in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
             nodes, blocks = parse(source or "")
-            texts = [0] * len(nodes)
-            for place, text in blocks:
-                data = text.encode("utf-8", "replace")
-                while place >= 0:
-                    texts[place] = zlib.crc32(data, texts[place])
-                    place = nodes[place].parent
-            rows += {node.key: (host, node.key, zlib.crc32(" ".join(node.children).encode()), texts[place], texts[0])
-                     for place, node in enumerate(nodes) if node.tag in _CONTAINERS}.values()
+            texts, repeated = _text_digests(nodes, blocks), _repeated_keys(nodes)
+            rows += [(host, node.key, zlib.crc32(" ".join(node.children).encode()), words, texts[0])
+                     for node, words in zip(nodes, texts) if node.tag in _CONTAINERS and node.key not in repeated]
+            rows += {(host, node.key, None, each, texts[0]) for node, words in zip(nodes, texts) if node.key in repeated for each in (0, words)}
         columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                                          ["host", "branch", "look", "words", "page"])
@@ -155,16 +183,21 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     """host and branches: keys of the branches that are much alike on all its pages; ``pages`` has host and html."""
     rows = pages.filter("host != ''").select("host", "html").mapInArrow(
         _branches, "host string, branch long, look long, words long, page long")
-    features = F.explode(F.array(F.struct(F.lit("look").alias("kind"), F.col("look").alias("value")),
-                                 F.struct(F.lit("words").alias("kind"), F.col("words").alias("value")))).alias("feature")
-    counts = (rows.select("host", "branch", "page", features).distinct()  # copies of a page say nothing about its site
-              .groupBy("host", "branch", "feature").agg(F.count("*").alias("n")))
-    entropy = (counts.groupBy("host", "branch", "feature.kind")
+    feature = lambda kind, value: F.struct(F.lit(kind).alias("kind"), F.col(value).alias("value"))
+    features = F.explode(F.when(F.col("look").isNull(), F.array(feature("one of several", "words")))
+                         .otherwise(F.array(feature("look", "look"), feature("words", "words")))).alias("feature")
+    counts = durable(rows.select("host", "branch", "page", features).distinct()  # copies of a page say nothing about its site
+                     .groupBy("host", "branch", "feature").agg(F.count("*").alias("n")))
+    entropy = (counts.filter("feature.kind != 'one of several'").groupBy("host", "branch", "feature.kind")
                .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("bits"))
                .filter(F.col("pages") >= MIN_PAGES)
                .withColumn("entropy", 1 - F.col("bits") / F.col("pages") / F.log2("pages")))
-    return (entropy.groupBy("host", "branch").agg(F.avg("entropy").alias("importance"))
-            .filter(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.collect_list("branch").alias("branches")))
+    alike = entropy.groupBy("host", "branch").agg(F.avg("entropy").alias("importance")).filter(F.col("importance") < MIN_IMPORTANCE)
+    several = counts.filter((F.col("feature.kind") == "one of several") & (F.col("n") >= MIN_PAGES)).select("host", "branch", "feature.value", "n")
+    pages_with = several.filter("value = 0").select("host", "branch", F.col("n").alias("pages"))
+    common = (several.filter("value != 0").join(pages_with, ["host", "branch"]).filter(F.col("n") >= COMMON_SHARE * F.col("pages"))
+              .select("host", F.shiftleft("branch", 31).bitwiseXOR(F.col("value")).alias("branch")))  # as in _own_key
+    return alike.select("host", "branch").unionByName(common).groupBy("host").agg(F.collect_list("branch").alias("branches"))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -45,6 +45,19 @@ def test_branches_that_a_site_repeats_are_cut(spark, monkeypatch, limit):
     assert texts[100] == ("Same welcome", 12) and texts[200] == texts[201] == ("", 0) and len(texts) == 26
 
 
+@pytest.mark.parametrize(("source", "text"), [
+    ("<body><div>welcome</div><div>article {i}</div><div>imprint</div></body>", "article {i}"),
+    ("<article><section>part {i}</section><section>more {i}</section><section>the end</section></article>", "part {i}\nmore {i}"),
+])
+def test_branches_alike_in_path_and_names_are_judged_one_by_one(spark, source, text):
+    pages = [(i, f"http://site.test/{i}", source.replace("{i}", str(i))) for i in range(8)]
+    odd = source.replace("welcome", "a guest's story").replace("the end", "a last word").replace("{i}", "8")
+    rows = extract_text(spark.createDataFrame([*pages, (8, "http://site.test/8", odd)], "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in rows}
+    assert [texts[i] for i in range(8)] == [text.replace("{i}", str(i)) for i in range(8)]
+    assert "a guest's story\narticle 8" in texts[8] or "more 8\na last word" in texts[8]
+
+
 def test_empty_table(spark):
     assert extract_text(site(spark).limit(0)).count() == 0
 
