@@ -37,11 +37,13 @@ BROADCAST_BRANCHES = 100_000
 HOST_GROUPS = 16
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+
+_SIGNS = {"class": ".", "id": "#", "role": "@"}
 
 _CONTAINERS = frozenset("html body main article section div nav aside header footer form ul ol dl table figure fieldset details dialog menu".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd thead tbody tfoot tr td th caption pre blockquote figcaption address summary center hr button select option legend".split())
-_WITHOUT_TEXT = frozenset("script style noscript template svg math iframe object textarea title".split())
+_WITHOUT_TEXT = frozenset("script style noscript template svg annotation annotation-xml iframe object textarea title".split())  # annotations repeat a formula unseen
 _VOID = frozenset({"hr"})
 # An element that starts ends an open one of these at the top.
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"td", "th", "tr", "p"}, "td": {"td", "th", "p"},
@@ -55,13 +57,18 @@ _FRAME_NAMES = frozenset(
     "contentinfo cookie cookies discussion disqus footer header masthead menu menubar modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promotion related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget widgets".split())
+# Of these, words that an article's own sections and headings are named by, too.
+_TOPIC_NAMES = frozenset(
+    "advertisement advertising banner consent cookie cookies discussion header menu modal navigation newsletter notice notices "
+    "promotion related replies search share sharing social sponsor widget widgets".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _COMMENT_NAMES = frozenset("comment comments discussion disqus replies respond".split())
 
 
 @dataclass
 class _Node:
     tag: str
-    names: tuple[str, ...]
+    names: tuple[str, ...]  # as in CSS: .class, #id; and @role
     parent: int
     key: int
     children: list[str] = field(default_factory=list)
@@ -100,7 +107,7 @@ def parse(source: str) -> tuple[list[_Node], list[tuple[int, str]]]:
                 stack.pop()
             if tag in _VOID:
                 continue
-            names = tuple(" ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower().split())
+            names = tuple(_SIGNS[kind.lower()] + name for kind, a, b, c in _NAMES.findall(found[3]) for name in (a or b or c).lower().split())
             parent = nodes[stack[-1]]
             parent.children.append(tag)
             key = zlib.crc32(" ".join((tag, *names)).encode("utf-8", "replace"), parent.key)
@@ -136,6 +143,22 @@ def _marked(node: _Node, names: frozenset[str]) -> bool:
     return any(part in names for name in node.names for part in re.split(r"[^a-z]+", name))
 
 
+def _marked_in_article(node: _Node) -> bool:
+    """Whether names mark part of an article as frame beyond doubt.
+
+    Ids are often made from the words of a heading, so one counts only if it is a
+    frame's name as a whole, and never on a heading itself.
+    """
+    for name in node.names:
+        parts = [part for part in re.split(r"[^a-z]+", name) if part]
+        known = _FRAME_NAMES if name[0] == "@" else _FRAME_NAMES - _TOPIC_NAMES
+        if name[0] == "#" and (len(parts) > 1 or node.tag in _HEADINGS):
+            continue
+        if any(part in known for part in parts):
+            return True
+    return False
+
+
 def main_text(source: str, cut: frozenset[int] = frozenset()) -> str:
     """The page's article, one line per block; ``cut`` holds the keys of its site's unimportant branches."""
     nodes, blocks = parse(source)
@@ -154,9 +177,10 @@ def main_text(source: str, cut: frozenset[int] = frozenset()) -> str:
     has_main, kept = "main" in main, []
     for node, kind, key in zip(nodes, main, keys):
         above, in_main = kept[node.parent] if node.parent >= 0 else (True, not has_main)
+        in_article = has_main and in_main and node.tag not in _MAIN_TAGS
         unwanted = node.tag in _FRAME_TAGS or (
             node.tag not in ("", "html", "body") and kind != "main" and not node.holds_main
-            and (_marked(node, _FRAME_NAMES) or (node.tag in _CONTAINERS and key in cut)))
+            and ((_marked_in_article(node) if in_article else _marked(node, _FRAME_NAMES)) or (node.tag in _CONTAINERS and key in cut)))
         kept.append((above and not unwanted, in_main or kind == "main"))
     return "\n".join(text for place, text in blocks if all(kept[place]))
 

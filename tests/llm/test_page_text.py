@@ -17,6 +17,13 @@ from cashlane.llm.page_text import extract_text, main_text, page_texts
     ("<header>top</header><div class='side-bar sidebar'>x</div><p>body<script>var a='<p>no</p>'</script> text", "body text"),
     ("<body class='has-sidebar'><div id=header><main><p>in</p><aside>out</aside><form>out</form></main></div>", "in"),
     ("<article><p>a</p><div class='ad'>buy</div><ul><li>1<li>2</ul></article><section class=comments><article>reader</article></section>", "a\n1\n2"),
+    ("<article><section id=discussion class='level2 discussion'><h2 id=related-work>Related work</h2><p>a</p></section>"
+     "<h2 id=search>Search</h2><h2 id='comments'>Comments</h2><section id=ad-hoc-networks>b</section></article>",
+     "Related work\na\nSearch\nComments\nb"),
+    ("<article><p>a</p><div id=comments>x</div><div class='ad-slot'>x</div><div role=search>x</div><div id=ad-1>x</div></article>", "a"),
+    ("<div class=related>x</div><article>a</article>", "a"),
+    ("<article><p>As <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation encoding='application/x-tex'>x = 1</annotation>"
+     "</semantics></math> holds</p></article>", "As x=1 holds"),
     ("<article><p title='a>b'>x</p><!-- <p>no</p> --><style>p{}</style></article>", "x"),
     ("<article>unclosed <p>end <script>never closed", "unclosed\nend"),
     ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
