@@ -17,28 +17,40 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashlane.llm.textbytes import durable
-
-#: A run of Latin letters, accented ones included.
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+from cashlane.llm.textbytes import SpanHasher, bounded, durable, utf8
 
 #: Axes of the letter counts. Letters that share one make boxes larger but lose no word; a-z and à-ÿ share none.
 AXES = 97
 #: Words of about so many are one task's branch of a tree.
-BRANCH_WORDS = 8192
+BRANCH_WORDS = 16384
 #: Words of a leaf, and cells of a comparison that is held at once.
-_LEAF_WORDS, _BLOCK_CELLS = 128, 1 << 21
+_LEAF_WORDS, _BLOCK_CELLS = 32, 1 << 21
+#: Words whose letters are counted at once, and bytes of text whose words are.
+_COUNTED_WORDS, _COUNTED_BYTES = 4096, 1 << 20
 #: Lengths from here on share their upper splits.
 _LONG = 40
 
 
-def fold_ascii(text: Column) -> Column:
-    """Lower case for A-Z alone."""
-    return F.translate(text, _UPPER, _LOWER)
+def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text index of each run of Latin letters (A-Z, a-z, U+00C0 to U+00FF) in UTF-8 bytes."""
+    accented = data == 0xC3  # begins exactly the characters U+00C0 to U+00FF
+    inside = (((data | 32) >= 97) & ((data | 32) <= 122)) | accented
+    inside[1:] |= accented[:-1]
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[offsets] = True
+    starts = np.flatnonzero(inside & (breaks[:-1] | np.r_[True, ~inside[:-1]])) if len(data) else np.zeros(0, np.int64)
+    ends = np.flatnonzero(inside & (breaks[1:] | np.r_[~inside[1:], True])) + 1 if len(data) else starts
+    return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
+
+
+def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts in the given spans of UTF-8 bytes."""
+    stops = np.r_[0, np.cumsum(ends - starts)]
+    places = np.arange(stops[-1]) + np.repeat(starts - stops[:-1], ends - starts)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(stops.astype(np.int64)), pa.py_buffer(data[places])).cast(pa.string())
 
 
 def word_counts(texts: DataFrame, text_column: str = "text", min_letters: int = 6, min_count: int = 5) -> DataFrame:
@@ -46,9 +58,20 @@ def word_counts(texts: DataFrame, text_column: str = "text", min_letters: int =
 
     Words are runs of Latin letters with A-Z lower-cased. Null and empty texts have none.
     """
-    runs = texts.select(F.explode(F.regexp_extract_all(F.col(text_column), F.lit(LETTER_RUN), F.lit(0))).alias("word"))
-    return (runs.filter(F.length("word") >= min_letters).groupBy(fold_ascii(F.col("word")).alias("word"))
-            .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count))
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, 0, _COUNTED_BYTES):
+            data, offsets = utf8(batch.column(0))
+            data = np.where((data >= 65) & (data <= 90), data | 32, data).astype(np.uint8)
+            starts, ends, _ = letter_runs(data, offsets)
+            second_bytes = np.r_[0, np.cumsum((data & 0xC0) == 0x80)]
+            long = ends - starts - (second_bytes[ends] - second_bytes[starts]) >= min_letters
+            starts, ends = starts[long], ends[long]
+            _, first, counts = np.unique(SpanHasher(data).spans(starts, ends), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([take_spans(data, starts[first], ends[first]), pa.array(counts.astype(np.int64))], ["word", "n"])
+
+    return (texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(rows, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
 
 
 def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +82,12 @@ def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _points(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Letter counts, one row a word; counts over 255 stay there, which can only draw points closer."""
-    cells = np.repeat(np.arange(len(lengths)) * AXES, lengths) + letters % AXES
-    return np.minimum(np.bincount(cells, minlength=len(lengths) * AXES), 255).astype(np.uint8).reshape(-1, AXES)
+    points, stops = np.empty((len(lengths), AXES), np.uint8), np.r_[0, np.cumsum(lengths)]
+    for first in range(0, len(lengths), _COUNTED_WORDS):
+        part = lengths[first:first + _COUNTED_WORDS]
+        cells = np.repeat(np.arange(len(part)) * AXES, part) + letters[stops[first]:stops[first + len(part)]] % AXES
+        points[first:first + len(part)] = np.minimum(np.bincount(cells, minlength=len(part) * AXES), 255).reshape(-1, AXES)
+    return points
 
 
 def _upper_splits(words: DataFrame) -> dict[int, list[tuple[int, int]]]:
