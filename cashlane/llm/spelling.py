@@ -243,7 +243,10 @@ def _search(table: pa.Table) -> pa.Table:
 
 def near_words(words: DataFrame) -> DataFrame:
     """Per word of ``words`` (word, n) with words one edit away: word, n_near, and the commonest of them with its n."""
-    found = (_dealt(words, _upper_splits(words)).groupBy("length", "branch")
+    splits = _upper_splits(words)
+    # A branch is much work on little data, so each gets a task of its own.
+    dealt = _dealt(words, splits).repartition(max(1, sum(2 ** len(s) for s in splits.values())), "length", "branch")
+    found = (dealt.groupBy("length", "branch")
              .applyInArrow(_search, "word string, n_near long, form string, form_n long"))
     best = F.min(F.struct((-F.col("form_n")).alias("rank"), "form")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
