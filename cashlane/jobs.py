@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashlane.operators import bases
 from cashlane.plans import (
+    account_groups,
     accounts,
+    backlog,
     baskets,
     changes,
     customers,
@@ -72,6 +74,8 @@ office_listing = _job(logistics.office_listing)
 average_processing_time = _job(logistics.average_processing_time)
 slow_orders = _job(logistics.slow_orders)
 orders_not_shipped = _job(logistics.orders_not_shipped)
+open_order_backlog = _job(backlog.open_order_backlog)
+time_to_ship_curve = _job(backlog.time_to_ship_curve)
 cancelled_orders = _job(logistics.cancelled_orders)
 repeat_customer_rate = _job(sales.repeat_customer_rate)
 average_basket = _job(sales.average_basket)
@@ -174,20 +178,23 @@ def refresh_kpi_reports(spark: SparkSession, path: str) -> DataFrame:
 # -- change feed -----------------------------------------------------------------
 
 def apply_order_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Order headers with the whole change feed merged in."""
-    return write_table(changes.apply_order_changes(read_tables(spark, path)), _run_dir(spark, "apply_order_changes", path))
+    """The stored order table after the change feed is merged into it."""
+    t = read_tables(spark, path)
+    return changes.merge_order_changes(t.order_headers, t.order_changes, _run_dir(spark, "apply_order_changes", path))
+
+
+def update_order_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored order-line fact after the change feed is merged into it."""
+    return changes.update_order_fact(read_tables(spark, path), _run_dir(spark, "update_order_fact", path))
 
 
 order_status_history = _job(changes.order_status_history)
 
 
 def stream_order_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the change feed as a stream to the stored order table; return the table."""
-    base = read_table(spark, path, "order_headers")
-    out = _run_dir(spark, "stream_order_changes", path)
-    merged = feeds.stream_order_changes(spark, f"{path.rstrip('/')}/order_changes.parquet", base, out,
-                                        _checkpoint_dir(spark, "stream_order_changes", path))
-    return write_table(merged, f"{out}/orders")
+    """Merge the change feed as a stream into the stored order table; return the table."""
+    return feeds.stream_order_changes(spark, f"{path.rstrip('/')}/order_changes.parquet", read_table(spark, path, "order_headers"),
+                                      _run_dir(spark, "stream_order_changes", path), _checkpoint_dir(spark, "stream_order_changes", path))
 
 
 def stream_customer_payments(spark: SparkSession, path: str) -> DataFrame:
@@ -216,6 +223,7 @@ def stream_daily_change_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # -- customers, receivables, staff -------------------------------------------------
 
+customer_account_groups = _job(account_groups.customer_account_groups)
 customer_cohort_retention = _job(customers.customer_cohort_retention)
 customer_reorder_interval = _job(customers.customer_reorder_interval)
 customer_rfm_segments = _job(customers.customer_rfm_segments)

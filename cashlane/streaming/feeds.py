@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashlane.functions.exact import MONEY
-from cashlane.plans.changes import apply_changes, latest_changes
+from cashlane.plans.changes import merge_order_changes
 from cashlane.sources.tables import SCHEMAS
 
 
@@ -69,29 +69,22 @@ def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 # -- order changes -----------------------------------------------------------
 
-CHANGE_LOG_SCHEMA = ("order_number bigint, changed_at timestamp, change_id bigint, op string, "
-                     "customer_number bigint, order_date date, required_date date, "
-                     "shipped_date date, status string, comments string")
+def stream_order_changes(spark: SparkSession, changes_path: str, base: DataFrame, out_dir: str, checkpoint: str,
+                         files_per_batch: int = 100, **layout: int) -> DataFrame:
+    """Merge the change feed as a stream into the stored order table, which starts as ``base``; return its orders.
 
-
-def stream_order_changes(spark: SparkSession, changes_path: str, base: DataFrame,
-                         out_dir: str, checkpoint: str) -> DataFrame:
-    """Apply the change feed as a stream to the stored order table; return the merged table.
-
-    Each micro-batch is reduced to its winning change per order and stored
-    under its batch id. The merged table is the base with the winner over
-    all stored batches applied, so a late change older than a stored one
-    loses, and a redelivered change cannot change the result.
+    Each micro-batch is merged into the blocks of orders that it changes. A batch that
+    runs again after a stop, a redelivered change and a late change older than the
+    stored one all find their orders stamped at least as new, and change nothing.
     """
-    log = f"{out_dir.rstrip('/')}/order_change_log"
+    orders = f"{out_dir.rstrip('/')}/orders"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest_changes(batch).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_order_changes(base, batch, orders, **layout)
 
-    _run(read_feed(spark, changes_path, "order_changes").writeStream.foreachBatch(upsert),
-         checkpoint)
-    stored = _read_batches(spark, log, CHANGE_LOG_SCHEMA).drop("batch_id")
-    return apply_changes(base, stored)
+    _run(read_feed(spark, changes_path, "order_changes", files_per_batch).writeStream.foreachBatch(merge), checkpoint)
+    nothing = spark.createDataFrame([], SCHEMAS["order_changes"])
+    return merge_order_changes(base, nothing, orders, **layout)
 
 
 # -- payments ----------------------------------------------------------------

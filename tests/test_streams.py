@@ -10,8 +10,8 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cashlane.plans.changes import apply_order_changes
-from cashlane.sources.tables import read_table, read_tables
+from cashlane.plans.changes import apply_changes
+from cashlane.sources.tables import read_table
 from cashlane.streaming import feeds
 
 
@@ -40,9 +40,9 @@ def test_stream_order_changes_matches_batch_merge_across_restart(spark, sf_tiny)
     _split_feed(spark, f"{sf_tiny}/order_changes.parquet", feed, 4)
     base = read_table(spark, sf_tiny, "order_headers")
     ckpt, out = os.path.join(work, "ckpt"), os.path.join(work, "out")
-    first = _rows(feeds.stream_order_changes(spark, feed, base, out, ckpt))
+    first = _rows(feeds.stream_order_changes(spark, feed, base, out, ckpt, files_per_batch=1, orders_per_block=200))
     again = _rows(feeds.stream_order_changes(spark, feed, base, out, ckpt))
-    want = _rows(apply_order_changes(read_tables(spark, sf_tiny)))
+    want = _rows(apply_changes(base, read_table(spark, sf_tiny, "order_changes")))
     assert first == want
     assert again == want
 
