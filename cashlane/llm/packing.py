@@ -37,15 +37,17 @@ def _encoders(folder: str) -> tuple:
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    slow.encode_special_tokens = True
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}), slow
+    special = {token.content: number for number, token in slow.get_added_tokens_decoder().items()}
+    for name in special:
+        ranks.pop(name.encode(), None)
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special), slow
 
 
 def encode(text: str, folder: str) -> np.ndarray:
-    """Token ids of one text; the names of special tokens are ordinary text."""
+    """Token ids of one text; where it names a special token, that token's own id."""
     fast, slow = _encoders(folder)
     try:
-        return fast.encode_to_numpy(text, disallowed_special=())
+        return fast.encode_to_numpy(text, allowed_special="all")
     except BaseException as error:
         # The encoder's native code panics when its pattern runs out of stack.
         if type(error).__name__ not in ("PanicException", "ValueError"):

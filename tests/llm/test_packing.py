@@ -14,9 +14,7 @@ FOLDER = os.environ.get("TOKENIZER_DIR", "")
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    loaded = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def test_binary_lengths():
@@ -25,11 +23,15 @@ def test_binary_lengths():
     assert binary_lengths(2500) == [1024, 1024, 256, 128, 64, 4]
 
 
-@pytest.mark.parametrize("text", ["", "a", "It's  1st\n\n\n x  y", "naïve 你好 👩‍👩‍👧", "<|endoftext|>", "\x00\t ", "z" * 3000])
+@pytest.mark.parametrize("text", ["", "a", "It's  1st\n\n\n x  y", "naïve 你好 👩‍👩‍👧", "<|endoftext|>", "a <|endoftext|> b<|endoftext", "\x00\t ", "z" * 3000])
 def test_same_ids_as_the_published_tokenizer(tokenizer, text):
     assert encode(text, FOLDER).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_keep_their_ids():
+    assert encode("a <|endoftext|> b", FOLDER).tolist() == [64, 220, 50256, 275]
+
+
 def test_endless_blanks_are_encoded(tokenizer):
     text = "a" + " " * 300_000 + "b"
     assert tokenizer.decode(encode(text, FOLDER).tolist(), skip_special_tokens=False) == text
