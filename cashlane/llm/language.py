@@ -168,6 +168,31 @@ def labelled_sample(docs: DataFrame, texts: int = SAMPLE_TEXTS, characters: int
     return [r.text for r in rows], [r.lang for r in rows]
 
 
+def _judged(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[float], list[list[tuple[str, float]]]]:
+    """Language, score and share of each language per text."""
+    shares = model.shares(texts)
+    best = shares.argmax(axis=1) if model.languages else None
+    names, scores, maps = [], [], []
+    for row, text in enumerate(texts.to_pylist()):
+        known = shares[row].any() and any(map(str.isalpha, text))
+        names.append(model.languages[best[row]] if known else UNKNOWN)
+        scores.append(min(1.0, float(shares[row, best[row]])) if known else 0.0)
+        maps.append(list(zip(model.languages, shares[row].tolist())) if known else [])
+    return names, scores, maps
+
+
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """The language of each text as a column expression, for filters that keep the row where it is."""
+
+    @F.arrow_udf("string")
+    def names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            slices = bounded([pa.RecordBatch.from_arrays([texts], ["text"])], 0)
+            yield pa.array([name for part in slices for name in _judged(part.column(0), model)[0]], pa.string())
+
+    return names(text.cast("string"))
+
+
 def detect(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: doc_id, lang_pred, score and shares (language to mean word probability, for mixed texts).
 
@@ -178,16 +203,9 @@ def detect(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", tex
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 1):
-            shares = model.shares(batch.column(1))
-            best = shares.argmax(axis=1) if model.languages else None
-            names, scores, maps = [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                known = shares[row].any() and any(map(str.isalpha, text))
-                names.append(model.languages[best[row]] if known else UNKNOWN)
-                scores.append(min(1.0, float(shares[row, best[row]])) if known else 0.0)
-                maps.append(list(zip(model.languages, shares[row].tolist())) if known else [])
+            names, scores, maps = _judged(batch.column(1), model)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names), pa.array(scores, pa.float64()), pa.array(maps, pa.map_(pa.string(), pa.float64()))],
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(maps, pa.map_(pa.string(), pa.float64()))],
                 ["doc_id", "lang_pred", "score", "shares"])
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))

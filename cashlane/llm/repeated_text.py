@@ -169,7 +169,14 @@ def _stretches(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "stop"])
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole(data: bytes, edge: int, step: int) -> int:
+    """The nearest edge of a character from ``edge`` on in the direction of ``step``."""
+    while 0 < edge < len(data) and data[edge] & 0xC0 == 0x80:
+        edge += step
+    return edge
+
+
+def _cut(batches: Iterable[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Join overlapping and touching stretches of each text and take them out; a copy is one stretch."""
     for batch in bounded(batches, 1):
         sizes, removed, spans, kept = [], [], [], []
@@ -177,6 +184,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = (text or "").encode()
             own: list[dict] = [{"start": 0, "stop": len(data)}] if is_copy else []
             for piece in sorted(stretches or (), key=lambda s: s["start"]):
+                if whole_characters:
+                    piece = {"start": _whole(data, piece["start"], -1), "stop": _whole(data, piece["stop"], 1)}
                 if own and piece["start"] <= own[-1]["stop"]:
                     own[-1]["stop"] = max(own[-1]["stop"], piece["stop"])
                 else:
@@ -200,13 +209,16 @@ def _later_copies(texts: DataFrame, width: int) -> DataFrame:
     return digests.join(first, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")).distinct()
 
 
-def cut_repeated(docs: DataFrame, width: int = WINDOW_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cut_repeated(docs: DataFrame, width: int = WINDOW_BYTES, id_column: str = "doc_id", text_column: str = "text",
+                 whole_characters: bool = False) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, spans (start, stop of removed runs) and kept (the UTF-8 bytes that stay).
 
     A byte goes if some string of ``width`` bytes around it also starts in a
     document with a smaller id. All texts are judged as given, not as cut. Null
     text counts as empty. Rows without an id are left whole and cut nothing;
-    rows that repeat an id are one document. ``width`` must be 16 at least.
+    rows that repeat an id are one document. ``width`` must be 16 at least. With
+    ``whole_characters``, a character that loses some bytes loses all, so what
+    stays is text.
     """
     if width < _PIECE:
         raise ValueError(f"width must be at least {_PIECE}, not {width}")
@@ -225,7 +237,7 @@ def cut_repeated(docs: DataFrame, width: int = WINDOW_BYTES, id_column: str = "d
                 .mapInArrow(_repeated_rows(width), "doc_id long, start long, stop long")
                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
     return marked.join(repeated, "doc_id", "left").select("doc_id", "text", "is_copy", "stretches").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary")
+        lambda batches: _cut(batches, whole_characters), "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, path: str) -> DataFrame:

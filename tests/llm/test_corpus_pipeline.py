@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -46,6 +47,27 @@ def test_texts_without_any_label_stay(spark, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == (set(texts) | {34, 35}) - {30, 31, 32}
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, texts):
+    shared, other, third = texts[1], texts[4], texts[6]
+    near = shared.replace(shared.split()[90], "changed")
+    made = spark.createDataFrame([(5, shared, "xx", "a", 1), (5, other, "xx", "b", 1), (7, shared, "xx", "c", 1), (7, shared, "xx", "c", 1),
+                                  (None, third, "xx", "d", 1), (None, other, "xx", "e", 1)], SCHEMA).withColumn("rest", F.lit("own")).withColumn("id", F.lit(1))
+    found = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    assert found(corpus_pipeline.keep_known_languages(spark, made, "")) == found(made)
+    assert found(corpus_pipeline.keep_one_copy(spark, made, "")) == sorted([(5, other), (7, shared), (0, third)])
+
+    made = made.filter("source IN ('a', 'b', 'd')").unionByName(spark.createDataFrame([(8, near, "xx", "f", 1, "own", 1)], made.schema))
+    left = corpus_pipeline.keep_one_version(spark, made, "")
+    assert left.columns == made.columns and found(left) == sorted([(5, shared), (5, other), (0, third)])
+
+    sign = spark.createDataFrame([(1, f"\ufffd {shared}", "xx", "a", 1, "own", 1), (2, f"é\ufffd{shared} \ufffd {other}é", "xx", "b", 1, "own", 1),
+                                  (2, third, "xx", "c", 1, "own", 1)], made.schema)
+    left = corpus_pipeline.cut_shared_passages(spark, sign, "")
+    rest = {(r.doc_id, r.source): r.text for r in left.collect()}
+    # Rows whose id is not their own come first.
+    assert left.columns == made.columns and rest == {(1, "a"): "\ufffd ", (2, "b"): f"é\ufffd{shared} \ufffd {other}é", (2, "c"): third}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
