@@ -41,18 +41,20 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), digest.alias("digest"))
     marked = possibly_in(rows, copies.select("text_sha256"), F.col("digest"))
-    gone = copies.filter("NOT kept").select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_digest"))
-    left = (marked.filter("possible").join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("digest") == F.col("gone_digest")), "left_anti")
-            .dropDuplicates(["id", "digest"]))
-    return marked.filter("NOT possible").unionByName(left).select("row.*")
+    gone = copies.filter("NOT kept").select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_digest")).distinct()
+    # An anti-join would be moved before the filter and shuffle all rows.
+    same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("digest") == F.col("gone_digest"))
+    left = marked.filter("possible").join(gone, same, "left").filter("gone_digest IS NULL").dropDuplicates(["id", "digest"])
+    return marked.filter("NOT possible").select("row").unionByName(left.select("row")).select("row.*")
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates only the document with the smallest doc_id stays."""
     rows = identified(docs)
-    gone = durable(near_dedup.near_duplicates(rows, id_column="id").filter("NOT kept").select(F.col("doc_id").alias("id")))
+    gone = durable(near_dedup.near_duplicates(rows, id_column="id").filter("NOT kept").select(F.col("doc_id").alias("id"), F.lit(True).alias("gone")).distinct())
     marked = possibly_in(rows, gone, F.col("id"))
-    return marked.filter("NOT possible").unionByName(marked.filter("possible").join(gone, "id", "left_anti")).select("row.*")
+    left = marked.filter("possible").join(gone, "id", "left").filter("gone IS NULL")
+    return marked.filter("NOT possible").select("row").unionByName(left.select("row")).select("row.*")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
