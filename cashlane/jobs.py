@@ -33,7 +33,7 @@ from cashlane.plans import (
 from cashlane.sources import extract
 from cashlane.sources.storage import checkpoint_root, output_root, write_table
 from cashlane.sources.tables import Tables, read_table, read_tables
-from cashlane.streaming import feeds
+from cashlane.streaming import feeds, overdue
 
 
 def _job(report: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -213,6 +213,13 @@ def stream_late_shipment_alerts(spark: SparkSession, path: str) -> DataFrame:
         _checkpoint_dir(spark, "stream_late_shipment_alerts", path))
 
 
+def stream_overdue_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Orders that passed their required date unshipped, alerted on by a stream without waiting for a change."""
+    return overdue.stream_overdue_orders(
+        spark, f"{path.rstrip('/')}/order_changes.parquet",
+        _run_dir(spark, "stream_overdue_orders", path), _checkpoint_dir(spark, "stream_overdue_orders", path))
+
+
 def stream_daily_change_counts(spark: SparkSession, path: str) -> DataFrame:
     """Changes per day and kind counted by a stream that accepts changes 11 days late."""
     return feeds.stream_daily_change_counts(

@@ -7,12 +7,15 @@ import tempfile
 import time
 from collections import Counter
 
+import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cashlane.plans.changes import apply_changes
 from cashlane.sources.tables import read_table
+from cashlane.oracles import ORACLE_SQL
 from cashlane.streaming import feeds
+from cashlane.streaming.overdue import stream_overdue_orders
 
 
 def _rows(df):
@@ -94,3 +97,21 @@ def test_alerts_of_a_feed_delivered_newest_first_after_a_stop(spark, sf_tiny):
     late = changes.dropDuplicates(["change_id"]).where("op != 'D' AND shipped_date > required_date")
     assert got.count() == late.select("order_number").distinct().count()
     assert got.agg(F.sum("late_changes")).first()[0] == late.count()
+
+
+def test_overdue_alerts_fire_across_stops_without_further_changes(spark, sf_tiny):
+    """Each file is a drain of its own; after every one the alerts equal those of all changes so far."""
+    work = tempfile.mkdtemp(prefix="stream-overdue-")
+    feed, out, checkpoint = (os.path.join(work, name) for name in ("feed", "out", "ckpt"))
+    changes = spark.read.parquet(f"{sf_tiny}/order_changes.parquet").withColumn("part", F.ntile(3).over(Window.orderBy("received_at", "change_id")))
+    counts = []
+    for part in (1, 2, 3):
+        changes.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(feed)
+        got = stream_overdue_orders(spark, feed, out, checkpoint)
+        with duckdb.connect() as db:
+            db.sql(f"CREATE VIEW order_changes AS FROM read_parquet('{feed}/*.parquet')")
+            db.sql("SET TimeZone = 'UTC'")
+            want = Counter(db.sql(ORACLE_SQL["stream_overdue_orders"]).fetchall())
+        assert Counter((r.order_number, r.customer_number, r.required_date, r.overdue_at) for r in got.collect()) == want
+        counts.append(len(want))
+    assert 0 < counts[0] < counts[2]
