@@ -25,6 +25,7 @@ from cashlane.plans import (
     models,
     preparation,
     receivables,
+    recommendations,
     refresh,
     sales,
     staff,
@@ -170,7 +171,7 @@ def load_source_database(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_kpi_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Compute and write every dashboard report; return their row counts."""
+    """Compute and write every dashboard report, then show them all at once; return their row counts."""
     return refresh.refresh_kpi_reports(read_tables(spark, path),
                                        _run_dir(spark, "kpi_reports", path))
 
@@ -243,6 +244,7 @@ rep_hierarchy_revenue = _job(staff.rep_hierarchy_revenue)
 
 product_pair_affinity = _job(baskets.product_pair_affinity)
 frequent_product_sets = _job(baskets.frequent_product_sets)
+product_recommendations = _job(recommendations.product_recommendations)
 approx_distinct_customers_by_month = _job(models.approx_distinct_customers_by_month)
 approx_order_total_quantiles = _job(models.approx_order_total_quantiles)
 customer_kmeans_segments = _job(models.customer_kmeans_segments)

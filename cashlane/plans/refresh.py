@@ -1,16 +1,23 @@
-"""Dashboard refresh: every report computed from the source tables and written for the dashboards."""
+"""Dashboard refresh: every report computed from the source tables and written for the dashboards.
+
+A refresh writes to a folder of its own and is entered in the table ``refreshes``
+once all reports are complete. Dashboards read the newest entry, so a refresh that
+fails leaves them as they were. Older refreshes stay until the folder's owner
+removes them.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashlane.operators.bases import line_totals
-from cashlane.plans import finance, logistics, receivables, sales, staff
+from cashlane.plans import account_groups, accounts, backlog, finance, logistics, receivables, sales, staff
 from cashlane.sources.storage import write_table
 from cashlane.sources.tables import Tables
 
@@ -58,6 +65,14 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "credit_limit_exposure": finance.credit_limit_exposure,
     "payment_order_allocation": receivables.payment_order_allocation,
     "receivables_aging": receivables.receivables_aging,
+    "product_line_price_drift": sales.product_line_price_drift,
+    "office_headcount_productivity": sales.office_headcount_productivity,
+    "backorder_stock_allocation": logistics.backorder_stock_allocation,
+    "open_order_backlog": backlog.open_order_backlog,
+    "time_to_ship_curve": backlog.time_to_ship_curve,
+    "customer_ledger": accounts.customer_ledger,
+    "customer_payment_terms_breach": accounts.customer_payment_terms_breach,
+    "customer_account_groups": account_groups.customer_account_groups,
 }
 
 
@@ -66,19 +81,31 @@ CONCURRENT_REPORTS = 6
 
 
 def refresh_kpi_reports(t: Tables, out_dir: str) -> DataFrame:
-    """Write every report under ``out_dir/<report>``, replacing the last refresh; return row counts.
+    """Write every report and then make this refresh the one that ``latest_report`` reads; return row counts.
 
     The per-order line totals that most reports start from are written once
     first; the reports then read that table instead of re-aggregating the
     order lines each time.
     """
     out = out_dir.rstrip("/")
-    per_order = write_table(line_totals(t), f"{out}/order_line_totals")
+    run = f"{out}/{uuid.uuid4().hex}"
+    per_order = write_table(line_totals(t), f"{run}/order_line_totals")
     t = t.with_table("order_line_totals", per_order)
+    reports = REPORTS | {"payment_reconciliation": lambda t: accounts.payment_reconciliation(t, f"{run}/checked")}
 
     def refresh(name: str) -> DataFrame:
-        written = write_table(REPORTS[name](t), f"{out}/{name}")
+        written = write_table(reports[name](t), f"{run}/{name}")
         return written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        return reduce(DataFrame.unionByName, pool.map(refresh, REPORTS))
+        counts = reduce(DataFrame.unionByName, pool.map(refresh, reports))
+    entry = per_order.sparkSession.range(1).select(F.lit(run).alias("folder"), F.current_timestamp().alias("finished_at"))
+    entry.write.mode("append").parquet(f"{out}/refreshes")
+    return counts
+
+
+def latest_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One report as the last complete refresh under ``out_dir`` wrote it."""
+    out = out_dir.rstrip("/")
+    folder = spark.read.parquet(f"{out}/refreshes").agg(F.max_by("folder", "finished_at")).first()[0]
+    return spark.read.parquet(f"{folder}/{name}")
