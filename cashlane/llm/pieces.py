@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cashlane.llm.textbytes import SpanHasher, bounded, mix, utf8
 
-#: A word of more bytes is cut at the next character after so many.
-WORD_BYTES = 60
+#: Pieces that are decoded at once; a longer text stands alone.
+SLICE_IDS = 1 << 18
 _SPACE_MARK = "▁"
 _BEGINNING_BITS = np.uint64(21)
 _BYTE_WEIGHT = -30.0  # single bytes only where no piece covers a character
@@ -59,7 +59,7 @@ def load_pieces(model_file: str) -> Pieces:
             data.append(b"")
         else:
             data.append(piece.replace(_SPACE_MARK, " ").encode())
-            if _SPACE_MARK not in piece[1:]:  # each space starts a word of its own
+            if _SPACE_MARK not in piece.lstrip(_SPACE_MARK):  # a space after a letter starts another word
                 usable.append(i)
     offsets = np.cumsum([0, *(len(data[i]) for i in usable)])
     hasher = SpanHasher(np.frombuffer(b"".join(data[i] for i in usable), np.uint8))
@@ -73,12 +73,9 @@ def load_pieces(model_file: str) -> Pieces:
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text index of words, each starting at a space or where a long one is cut."""
+    """Start, end and text index of words, each with all spaces before it."""
     spaces = np.flatnonzero(data == 32)
-    place = np.arange(len(data)) - spaces[np.searchsorted(spaces, np.arange(len(data)), side="right") - 1]
-    characters = np.flatnonzero((data & 0xC0) != 0x80)
-    cuts = np.searchsorted(characters, np.flatnonzero((place > 0) & (place % WORD_BYTES == 0)))
-    starts = np.union1d(spaces, characters[cuts[cuts < len(characters)]])
+    starts = np.union1d(spaces[np.r_[True, np.diff(spaces) > 1]], offsets[:-1])
     return starts, np.append(starts[1:], len(data)), np.searchsorted(offsets, starts, side="right") - 1
 
 
@@ -113,8 +110,11 @@ def _lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pie
     origin, target, piece, weight = map(np.concatenate, (origin, target, piece, weight))
     by_target = np.argsort(target, kind="stable")
     origin, target, piece, weight = origin[by_target], target[by_target], piece[by_target], weight[by_target]
-    depth = (target - np.repeat(last - sizes, sizes + 1)[target]).astype(np.uint16)
-    by_depth = np.argsort(depth, kind="stable")  # all edges to the first bytes of words, then to the second, ...
+    # Every way passes a position that no piece spans, so what lies between two of them is a lattice of its own.
+    spanned = np.cumsum(np.bincount(origin + 1, minlength=last[-1] + 2) - np.bincount(target, minlength=last[-1] + 2))[:-1] > 0
+    passed = np.maximum.accumulate(np.where(spanned, 0, np.arange(len(spanned))))
+    depth = target - passed[target - 1]
+    by_depth = np.argsort(depth.astype(np.uint16) if depth.max() < 1 << 16 else depth, kind="stable")  # all edges to the first bytes, then to the second, ...
     total, shares = np.zeros(last[-1] + 1), np.empty(len(target))
     stops = np.cumsum(np.bincount(depth))
     for first, stop in zip(stops[:-1], stops[1:]):
@@ -125,7 +125,7 @@ def _lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pie
         highest = np.maximum.reduceat(ways, groups)
         ways = np.exp(ways - np.repeat(highest, counts))
         sums = np.add.reduceat(ways, groups)
-        total[goals[groups]] = highest + np.log(sums)
+        total[goals[groups]] = np.where(spanned[goals[groups]], highest + np.log(sums), 0)
         shares[edges] = ways / np.repeat(sums, counts)
     # Every position's shares add up to 1, so the running sum before it is its rank among positions.
     closing = np.flatnonzero(np.r_[np.diff(target) != 0, True])
@@ -173,15 +173,7 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, sharpness:
     return ids, counts
 
 
-def encode(docs: DataFrame, model_file: str, seed: int = 0, sharpness: float = 1.0, id_column: str = "doc_id",
-           text_column: str = "text") -> DataFrame:
-    """Per row: doc_id and ids, a sampled segmentation of the whole text.
-
-    The same id, text and ``seed`` always give the same ids, however the table is
-    split; another ``seed`` draws anew. A higher ``sharpness`` prefers frequent
-    pieces more. Null text gives null, empty text no ids.
-    """
-
+def _encoder(model_file: str, seed: int, sharpness: float):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 2):
             keys = batch.column(1).to_numpy().view(np.uint64)
@@ -189,29 +181,56 @@ def encode(docs: DataFrame, model_file: str, seed: int = 0, sharpness: float = 1
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(ids.astype(np.int32)),
                                              mask=pc.is_null(batch.column(2)))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+    return rows
 
+
+def _decoder(model_file: str):
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, start = load_pieces(model_file).data, 0
+            ends = batch.column(1).offsets.to_numpy()
+            while start < batch.num_rows:
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_IDS, side="right")) - 1)
+                part = batch.slice(start, stop - start)
+                texts = [b"".join([data[i] for i in ids.values.to_numpy()])[1:] if ids.is_valid else None for ids in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
+                start = stop
+    return rows
+
+
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, str]:
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(F.col(id_column)).alias("key"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(rows, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return texts, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+
+
+def encode(docs: DataFrame, model_file: str, seed: int = 0, sharpness: float = 1.0, id_column: str = "doc_id",
+           text_column: str = "text") -> DataFrame:
+    """Per row: doc_id and ids, a sampled segmentation of the whole text.
+
+    The same id, text and ``seed`` always give the same ids, however the table is
+    split; another ``seed`` draws anew. A higher ``sharpness`` prefers frequent
+    pieces more. Null text gives null, empty text no ids.
+    """
+    texts, schema = _keyed(docs, id_column, text_column)
+    return texts.mapInArrow(_encoder(model_file, seed, sharpness), schema)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Per row of ``encoded`` (doc_id, ids): doc_id, ids and text, exactly the text that was encoded."""
+    rows = encoded.select("doc_id", "ids")
+    return rows.mapInArrow(_decoder(model_file), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
 
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = load_pieces(model_file).data
-            lists = batch.column(1)
-            values, ends = lists.values.to_numpy().tolist(), lists.offsets.to_numpy().tolist()
-            texts = [b"".join([data[i] for i in values[a:b]])[1:] if known else None
-                     for a, b, known in zip(ends[:-1], ends[1:], lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
 
-    rows_in = encoded.select("doc_id", "ids")
-    return rows_in.mapInArrow(rows, f"doc_id {rows_in.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, model_file: str, seed: int = 0, sharpness: float = 1.0, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """``decode`` of ``encode``, in one pass over the texts by one Python worker a task."""
+    texts, schema = _keyed(docs, id_column, text_column)
+    both = lambda batches: _decoder(model_file)(_encoder(model_file, seed, sharpness)(batches))
+    return texts.mapInArrow(both, f"{schema}, text string")
 
 
 def sampled_documents(spark: SparkSession, path: str) -> DataFrame:
     """A sampled segmentation of every document, with a digest of the text that its pieces decode to."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode(spark.read.parquet(f"{path}/documents.parquet"), model_file)
-    return decode(encoded, model_file).select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+    drawn = encode_and_decode(spark.read.parquet(f"{path}/documents.parquet"), model_file)
+    return drawn.select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))

@@ -55,6 +55,16 @@ def test_samples_follow_the_weights_of_all_segmentations():
         assert abs(drawn[way] / copies - part / sum(share.values())) < 0.015
 
 
+def test_pieces_join_anything_that_stands_together():
+    """Several spaces may be one piece, and a piece may lie anywhere in a run without spaces."""
+    pieces = load_pieces(MODEL)
+    keys = np.arange(200, dtype=np.uint64)
+    drawn = lambda text: {pieces.data[i] for i in sample_pieces(pa.array([text] * len(keys)), keys, pieces, 1.0, 0)[0]}
+    assert any(len(piece) > 1 and not piece.strip() for piece in drawn("x        y"))
+    for before in range(50, 62):
+        assert b"ation" in drawn("0" * before + "ation")
+
+
 def test_keys_and_seeds_decide_the_sample(spark):
     docs = spark.createDataFrame([(i, "several words to cut into pieces") for i in range(50)], "doc_id long, text string")
     draw = lambda table, seed: {r.doc_id: tuple(r.ids) for r in encode(table, MODEL, seed, sharpness=0.3).collect()}
