@@ -36,7 +36,7 @@ BROADCAST_BRANCHES = 100_000
 #: Pages of one host are joined in so many groups.
 HOST_GROUPS = 16
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 _SIGNS = {"class": ".", "id": "#", "role": "@"}
@@ -57,10 +57,12 @@ _FRAME_NAMES = frozenset(
     "contentinfo cookie cookies discussion disqus footer header masthead menu menubar modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promotion related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget widgets".split())
-# Of these, words that an article's own sections and headings are named by, too.
+# Of these, words that an article's own sections are named by, too, if their heading has the word.
 _TOPIC_NAMES = frozenset(
     "advertisement advertising banner consent cookie cookies discussion header menu modal navigation newsletter notice notices "
     "promotion related replies search share sharing social sponsor widget widgets".split())
+# An article's own title may stand in a branch of this name.
+_TITLE_NAMES = frozenset({"header"})
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _COMMENT_NAMES = frozenset("comment comments discussion disqus replies respond".split())
 
@@ -86,7 +88,8 @@ def parse(source: str) -> tuple[list[_Node], list[tuple[int, str]]]:
         if text:
             blocks.append((stack[-1], text))
 
-    while found := _TOKEN.search(source, at):
+    last = source.rfind(">")
+    while at <= last and (found := _TOKEN.search(source, at)):
         run.append(source[at:found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
@@ -113,11 +116,23 @@ def parse(source: str) -> tuple[list[_Node], list[tuple[int, str]]]:
             key = zlib.crc32(" ".join((tag, *names)).encode("utf-8", "replace"), parent.key)
             nodes.append(_Node(tag, names, stack[-1], key))
             stack.append(len(nodes) - 1)
-    run.append(source[at:])
+    # No tag ends here any more; looking for one would read the rest again and again.
+    run.append(source[at:].partition("<!--")[0])
     end_block()
     return nodes, blocks
 
 
+def _heading_words(nodes: list[_Node], blocks: list[tuple[int, str]]) -> list[frozenset[str]]:
+    """The words of the first heading in each element."""
+    words: list[frozenset[str] | None] = [None] * len(nodes)
+    for place, text in blocks:
+        if nodes[place].tag in _HEADINGS:
+            own = frozenset(re.split(r"[^a-z]+", text.lower()))
+            while place >= 0 and words[place] is None:
+                words[place], place = own, nodes[place].parent
+    return [own or frozenset() for own in words]
+
+
 def _text_digests(nodes: list[_Node], blocks: list[tuple[int, str]]) -> list[int]:
     """A digest of all text in each element, 0 if it has none."""
     texts = [0] * len(nodes)
@@ -143,15 +158,20 @@ def _marked(node: _Node, names: frozenset[str]) -> bool:
     return any(part in names for name in node.names for part in re.split(r"[^a-z]+", name))
 
 
-def _marked_in_article(node: _Node) -> bool:
+def _marked_in_article(node: _Node, heading: frozenset[str]) -> bool:
     """Whether names mark part of an article as frame beyond doubt.
 
     Ids are often made from the words of a heading, so one counts only if it is a
-    frame's name as a whole, and never on a heading itself.
+    frame's name as a whole, and never on a heading itself. A paper's section
+    "Discussion" may be named so; a branch without such a heading is no topic,
+    unless it is a section with another heading of its own.
     """
+    topics = _TOPIC_NAMES & heading
+    if node.tag == "section" and heading and not heading & (_FRAME_NAMES - _TOPIC_NAMES):
+        topics = _TOPIC_NAMES
     for name in node.names:
         parts = [part for part in re.split(r"[^a-z]+", name) if part]
-        known = _FRAME_NAMES if name[0] == "@" else _FRAME_NAMES - _TOPIC_NAMES
+        known = _FRAME_NAMES if name[0] == "@" else _FRAME_NAMES - _TITLE_NAMES - topics
         if name[0] == "#" and (len(parts) > 1 or node.tag in _HEADINGS):
             continue
         if any(part in known for part in parts):
@@ -175,12 +195,12 @@ def main_text(source: str, cut: frozenset[int] = frozenset()) -> str:
     if cut and (repeated := _repeated_keys(nodes)):
         keys = [_own_key(key, words) if key in repeated else key for key, words in zip(keys, _text_digests(nodes, blocks))]
     has_main, kept = "main" in main, []
-    for node, kind, key in zip(nodes, main, keys):
+    for node, kind, key, heading in zip(nodes, main, keys, _heading_words(nodes, blocks)):
         above, in_main = kept[node.parent] if node.parent >= 0 else (True, not has_main)
         in_article = has_main and in_main and node.tag not in _MAIN_TAGS
         unwanted = node.tag in _FRAME_TAGS or (
             node.tag not in ("", "html", "body") and kind != "main" and not node.holds_main
-            and ((_marked_in_article(node) if in_article else _marked(node, _FRAME_NAMES)) or (node.tag in _CONTAINERS and key in cut)))
+            and ((_marked_in_article(node, heading) if in_article else _marked(node, _FRAME_NAMES)) or (node.tag in _CONTAINERS and key in cut)))
         kept.append((above and not unwanted, in_main or kind == "main"))
     return "\n".join(text for place, text in blocks if all(kept[place]))
 

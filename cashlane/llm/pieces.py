@@ -192,7 +192,7 @@ def _decoder(model_file: str):
             while start < batch.num_rows:
                 stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_IDS, side="right")) - 1)
                 part = batch.slice(start, stop - start)
-                texts = [b"".join([data[i] for i in ids.values.to_numpy()])[1:] if ids.is_valid else None for ids in part.column(1)]
+                texts = [b"".join([data[i] for i in ids.values.to_numpy().tolist()])[1:] if ids.is_valid else None for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
                 start = stop
     return rows

@@ -22,6 +22,11 @@ from cashlane.llm.page_text import extract_text, main_text, page_texts
      "Related work\na\nSearch\nComments\nb"),
     ("<article><p>a</p><div id=comments>x</div><div class='ad-slot'>x</div><div role=search>x</div><div id=ad-1>x</div></article>", "a"),
     ("<div class=related>x</div><article>a</article>", "a"),
+    ("<article><div class=header><h1>T</h1></div><p>a</p><div class=advertisement><h3>Buy now</h3>x</div><div class=discussion>I liked it</div>"
+     "<section class=discussion><h3>12 comments</h3>x</section><div class='cookie-notice'>x</div><div class=share>x</div>"
+     "<div class=discussion><h2>Discussion</h2><p>b</p></div></article>", "T\na\nDiscussion\nb"),
+    ("<p>a</p>" + "<a " * 400_000, "a\n" + ("<a " * 400_000).strip()),
+    ("<p>a</p><!-- > --" + '<a ">" ' * 100_000, "a"), ("<p>a</p>b <!-- c", "a\nb"),
     ("<article><p>As <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation encoding='application/x-tex'>x = 1</annotation>"
      "</semantics></math> holds</p></article>", "As x=1 holds"),
     ("<article><p title='a>b'>x</p><!-- <p>no</p> --><style>p{}</style></article>", "x"),
