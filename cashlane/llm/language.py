@@ -21,6 +21,8 @@ from cashlane.llm.textbytes import SpanHasher, bounded, mix, utf8, word_spans
 
 #: The sample to learn from: so many texts per language, of each at most so many characters.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 400, 2000
+#: Each language is dealt into so many parts before its sample is chosen.
+SAMPLE_PARTS = 32
 UNKNOWN = "und"
 
 #: Words of a text that form one chain; longer texts are a row of chains.
@@ -162,8 +164,12 @@ def fit_model(texts: list[str], languages: list[str], seed: int = 1) -> Language
 
 def labelled_sample(docs: DataFrame, texts: int = SAMPLE_TEXTS, characters: int = SAMPLE_CHARACTERS) -> tuple[list[str], list[str]]:
     """Up to ``texts`` texts of each language from ``docs`` (doc_id, text, lang), chosen by a hash of doc_id."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", F.substring("text", 1, characters).alias("text"))
+    part = F.pmod(F.hash("doc_id"), F.lit(SAMPLE_PARTS))
+    order = (F.xxhash64("doc_id"), "doc_id")
+    within, first = Window.partitionBy("lang", "part").orderBy(*order), Window.partitionBy("lang").orderBy(*order)
+    # The first of a language are among the first of its parts, so no task sees more of it than these.
+    rows = (docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", part.alias("part"), F.substring("text", 1, characters).alias("text"))
+            .withColumn("place", F.row_number().over(within)).filter(F.col("place") <= texts)
             .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= texts).orderBy("lang", "place").collect())
     return [r.text for r in rows], [r.lang for r in rows]
 
