@@ -16,11 +16,13 @@ from cashlane.operators import bases
 from cashlane.plans import (
     account_groups,
     accounts,
+    activity,
     backlog,
     baskets,
     changes,
     customers,
     finance,
+    growth,
     logistics,
     models,
     preparation,
@@ -28,6 +30,7 @@ from cashlane.plans import (
     recommendations,
     refresh,
     sales,
+    sequences,
     staff,
     star,
 )
@@ -91,6 +94,8 @@ territory_monthly_revenue = _job(sales.territory_monthly_revenue)
 quarterly_sales_growth = _job(sales.quarterly_sales_growth)
 year_to_date_revenue = _job(sales.year_to_date_revenue)
 revenue_cube = _job(sales.revenue_cube)
+revenue_change_drivers = _job(growth.revenue_change_drivers)
+revenue_change_points = _job(growth.revenue_change_points)
 customer_receivables = _job(finance.customer_receivables)
 customer_recovery_rate = _job(finance.customer_recovery_rate)
 order_payment_delay = _job(finance.order_payment_delay)
@@ -234,16 +239,23 @@ def stream_daily_change_counts(spark: SparkSession, path: str) -> DataFrame:
 customer_account_groups = _job(account_groups.customer_account_groups)
 customer_cohort_retention = _job(customers.customer_cohort_retention)
 customer_reorder_interval = _job(customers.customer_reorder_interval)
+customer_activity_model = _job(activity.customer_activity_model)
 customer_rfm_segments = _job(customers.customer_rfm_segments)
 payment_order_allocation = _job(receivables.payment_order_allocation)
 receivables_aging = _job(receivables.receivables_aging)
 rep_hierarchy_revenue = _job(staff.rep_hierarchy_revenue)
 
 
+def returning_customers_between_periods(spark: SparkSession, path: str) -> DataFrame:
+    """Customers that each two calendar years share, estimated from stored daily sketches."""
+    return activity.returning_customers_between_years(read_tables(spark, path), _run_dir(spark, "daily_customers", path))
+
+
 # -- baskets, sketches and models ------------------------------------------------
 
 product_pair_affinity = _job(baskets.product_pair_affinity)
 frequent_product_sets = _job(baskets.frequent_product_sets)
+purchase_sequences = _job(sequences.purchase_sequences)
 product_recommendations = _job(recommendations.product_recommendations)
 approx_distinct_customers_by_month = _job(models.approx_distinct_customers_by_month)
 approx_order_total_quantiles = _job(models.approx_order_total_quantiles)

@@ -172,7 +172,7 @@ def product_line_monthly_growth(t: Tables) -> DataFrame:
                     "quantity", "growth_pct", "growth_label"))
 
 
-def _office_month_grid(t: Tables) -> DataFrame:
+def office_month_grid(t: Tables) -> DataFrame:
     """Every office × every month with an order, with the office's revenue that month (0 if none).
 
     Revenue follows the customer's current rep to the rep's office (trimmed
@@ -214,7 +214,7 @@ def office_monthly_revenue(t: Tables) -> DataFrame:
     label = (F.when(F.col("growth_pct").isNull() | (F.col("growth_pct") == 0),
                     F.lit("Not concerned"))
              .otherwise(labelled("growth_pct", "%")))
-    return (_office_month_grid(t)
+    return (office_month_grid(t)
             .withColumn("previous", F.lag("revenue").over(w))
             .withColumn("growth_pct", growth)
             .withColumn("growth_label", label)
@@ -226,7 +226,7 @@ def office_monthly_revenue(t: Tables) -> DataFrame:
 
 def territory_monthly_revenue(t: Tables) -> DataFrame:
     """The office × month grid summed per sales territory, with growth on the previous grid month."""
-    per_territory = (_office_month_grid(t)
+    per_territory = (office_month_grid(t)
                      .groupBy("territory", "month_start")
                      .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
     w = Window.partitionBy("territory").orderBy("month_start")
@@ -245,7 +245,7 @@ def office_headcount_productivity(t: Tables) -> DataFrame:
     """
     reps = (t.employees.where(norm_text("job_title") == "sales rep")
             .groupBy(F.trim("office_code").alias("office_code")).agg(F.count(F.lit(1)).alias("rep_count")))
-    return (_office_month_grid(t).join(reps, "office_code", "left")
+    return (office_month_grid(t).join(reps, "office_code", "left")
             .withColumn("rep_count", F.coalesce("rep_count", F.lit(0).cast("bigint")))
             .select("office_code", "city", "month_start", "rep_count", "revenue",
                     exact_mean("revenue", "rep_count", 2).alias("revenue_per_rep")))

@@ -36,6 +36,8 @@ def _norm(v):
         return ("f", round(v, 6) if math.isfinite(v) else v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(item) for item in v)
     return v
 
 
