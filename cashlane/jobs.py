@@ -19,6 +19,7 @@ from cashlane.plans import (
     activity,
     backlog,
     baskets,
+    cash_forecast,
     changes,
     customers,
     finance,
@@ -243,6 +244,7 @@ customer_activity_model = _job(activity.customer_activity_model)
 customer_rfm_segments = _job(customers.customer_rfm_segments)
 payment_order_allocation = _job(receivables.payment_order_allocation)
 receivables_aging = _job(receivables.receivables_aging)
+cash_receipts_forecast = _job(cash_forecast.cash_receipts_forecast)
 rep_hierarchy_revenue = _job(staff.rep_hierarchy_revenue)
 
 
