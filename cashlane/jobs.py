@@ -206,10 +206,9 @@ def stream_order_changes(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_customer_payments(spark: SparkSession, path: str) -> DataFrame:
     """Running per-customer payment totals kept by a stream over the payment feed."""
-    out = _run_dir(spark, "stream_customer_payments", path)
-    totals = feeds.stream_customer_payments(spark, f"{path.rstrip('/')}/payments.parquet", out,
-                                            _checkpoint_dir(spark, "stream_customer_payments", path))
-    return write_table(totals, f"{out}/totals")
+    return feeds.stream_customer_payments(spark, f"{path.rstrip('/')}/payments.parquet",
+                                          _run_dir(spark, "stream_customer_payments", path),
+                                          _checkpoint_dir(spark, "stream_customer_payments", path))
 
 
 def stream_late_shipment_alerts(spark: SparkSession, path: str) -> DataFrame:

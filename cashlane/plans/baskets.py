@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashlane.functions.exact import round_ratio
+from cashlane.operators.skew import spread_join
+from cashlane.sources.storage import checkpoint_root
 from cashlane.sources.tables import Tables
 
 
@@ -28,13 +30,15 @@ def product_pair_affinity(t: Tables, min_orders: int = 20) -> DataFrame:
     """Product pairs found together in at least ``min_orders`` baskets, with counts and lift.
 
     ``lift = pair_orders · N / (orders_a · orders_b)``, with N the number of
-    baskets. Only products in at least ``min_orders`` baskets are paired.
+    baskets. Only products in at least ``min_orders`` baskets are paired. The
+    baskets are stored once, as counts and pairs both start from them.
     """
-    b = baskets(t)
+    checkpoint_root(t.order_headers.sparkSession)
+    b = baskets(t).checkpoint()
     per_item = b.groupBy("product_code").agg(F.count(F.lit(1)).alias("orders_of"))
     n = b.agg(F.countDistinct("order_number").alias("n"))
     frequent = per_item.where(F.col("orders_of") >= min_orders).select("product_code")
-    kept = b.join(frequent, "product_code", "left_semi")
+    kept = spread_join(b, frequent, "product_code", "order_number", "left_semi")
     x = kept.select("order_number", F.col("product_code").alias("product_a"))
     y = kept.select("order_number", F.col("product_code").alias("product_b"))
     pairs = (x.join(y, "order_number")

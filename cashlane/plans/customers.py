@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cashlane.functions.exact import exact_mean, pct
 from cashlane.operators.bases import customer_revenue, order_totals
 from cashlane.operators.ranking import global_position, tile_of
+from cashlane.sources.storage import checkpoint_root
 from cashlane.sources.tables import Tables
 
 
@@ -74,8 +75,10 @@ def customer_rfm_segments(t: Tables) -> DataFrame:
 
     Each ranking is a distributed global position (range partitioning plus
     per-partition offsets), cut into five groups whose sizes differ by at
-    most one; the first group scores 5.
+    most one; the first group scores 5. The measures are stored once, as all three
+    rankings start from them.
     """
+    checkpoint_root(t.order_headers.sparkSession)
     last_any = t.order_headers.agg(F.max("order_date").alias("as_of"))
     last_sold = (order_totals(t).groupBy("customer_number")
                  .agg(F.max("order_date").alias("last_sold")))
@@ -86,7 +89,7 @@ def customer_rfm_segments(t: Tables) -> DataFrame:
             .select("customer_number",
                     F.datediff("as_of", "last_sold").alias("recency_days"),
                     F.col("order_count").alias("frequency"),
-                    F.col("revenue").alias("monetary")))
+                    F.col("revenue").alias("monetary")).checkpoint())
     cid = F.col("customer_number").asc()
     r = global_position(base, [F.col("recency_days").asc(), cid], "r_pos")
     f = global_position(base.select("customer_number", "frequency"),

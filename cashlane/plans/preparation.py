@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashlane.operators.conform import REQUIRED, conform_table, quarantine_record
+from cashlane.operators.skew import spread_join
 from cashlane.sources.storage import write_table
 from cashlane.sources.tables import SCHEMAS, SOURCE_TABLES, Tables
 
@@ -112,13 +113,13 @@ def data_quality_profile(t: Tables) -> DataFrame:
 
     Raises ``ValueError`` when a table lacks a required column. Each table is
     scanned once for all of its row-level checks: the referenced keys are
-    reduced to distinct key sets and left-joined as flags, and the counts are
-    one aggregate. Repeated rows are counted by grouping on every column.
+    reduced to distinct key sets and left-joined as flags, with the rows of each
+    customer and product dealt into parts, and the counts are one aggregate. Repeated rows are counted by grouping on every column.
     """
     _require_columns(t)
     d, h, c, e, p = t.order_details, t.order_headers, t.customers, t.employees, t.payments
-    lines = (d.join(_exists(h, "order_number", "has_header"), "order_number", "left")
-             .join(_exists(t.products, "product_code", "has_product"), "product_code", "left"))
+    lines = spread_join(d.join(_exists(h, "order_number", "has_header"), "order_number", "left"),
+                        _exists(t.products, "product_code", "has_product"), "product_code", "order_number")
     line_checks = _checks(lines, "order_details", {
         "orphan_line": F.col("has_header").isNull(),
         "unknown_product": F.col("has_product").isNull(),
@@ -127,7 +128,8 @@ def data_quality_profile(t: Tables) -> DataFrame:
     line_repeats = _repeated_rows(d.select(*LINE_COLUMNS)).select(
         F.lit("order_details").alias("table_name"), F.lit("repeated_row").alias("check_name"),
         F.col("violations").cast("bigint"))
-    headers = (h.join(_exists(c, "customer_number", "has_customer"), "customer_number", "left")
+    known_customers = _exists(c, "customer_number", "has_customer")
+    headers = (spread_join(h, known_customers, "customer_number", "order_number")
                .join(_exists(d, "order_number", "has_lines"), "order_number", "left"))
     header_checks = _checks(headers, "order_headers", {
         "unknown_customer": F.col("has_customer").isNull(),
@@ -147,7 +149,7 @@ def data_quality_profile(t: Tables) -> DataFrame:
     emp = (e.withColumn("trimmed_office", F.trim("office_code"))
            .join(offices, "trimmed_office", "left"))
     employee_checks = _checks(emp, "employees", {"unknown_office": F.col("has_office").isNull()})
-    pays = p.join(_exists(c, "customer_number", "has_customer"), "customer_number", "left")
+    pays = spread_join(p, known_customers, "customer_number", "check_number")
     payment_checks = _checks(pays, "payments", {
         "unknown_customer": F.col("has_customer").isNull(),
         "bad_amount": F.col("amount").isNull() | (F.col("amount") <= 0),

@@ -19,6 +19,7 @@ from cashlane.operators.bases import (
     order_totals,
     product_line_stats,
 )
+from cashlane.operators.skew import spread_join
 from cashlane.sources.tables import Tables
 
 MONTH_TEXT = "yyyy-MM-01"
@@ -335,9 +336,9 @@ def revenue_cube(t: Tables) -> DataFrame:
                 .join(headers, "order_number", "inner")
                 .groupBy("customer_number", "product_code", "sales_year")
                 .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units")))
-    base = (per_code.join(t.products.select("product_code", "product_line"),
-                          "product_code", "inner")
-            .join(_customer_territory(t), "customer_number", "left")
+    with_line = spread_join(per_code, t.products.select("product_code", "product_line"),
+                            "product_code", "customer_number", "inner")
+    base = (spread_join(with_line, _customer_territory(t), "customer_number", "product_code")
             .groupBy("territory", "product_line", "sales_year")
             .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units")))
     return (base.cube("territory", "product_line", "sales_year")

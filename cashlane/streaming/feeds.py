@@ -13,6 +13,8 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,27 +93,44 @@ def stream_order_changes(spark: SparkSession, changes_path: str, base: DataFrame
 
 TOTALS_SCHEMA = ("customer_number bigint, payment_count bigint, total_amount decimal(38,2), "
                  "last_payment_date date")
+FOLD_SCHEMA = "folder string, through int"
 
 
 def stream_customer_payments(spark: SparkSession, payments_path: str, out_dir: str,
-                             checkpoint: str) -> DataFrame:
+                             checkpoint: str, files_per_batch: int = 100) -> DataFrame:
     """Running payment count, exact total and last date per customer from the payment feed.
 
     The totals live in the streaming aggregation's checkpointed state; each
-    micro-batch writes the customers it updated. The current table takes,
-    per customer, the row of the latest batch.
+    micro-batch writes the customers it updated. When the feed is drained, these
+    rows replace the same customers' rows in the totals table of the drain before,
+    and the new table is entered in ``folds`` once it is complete. Earlier
+    micro-batches are therefore not read again; they and earlier tables stay until the
+    folder's owner removes them.
     """
-    totals = f"{out_dir.rstrip('/')}/customer_payment_totals"
-    agg = (read_feed(spark, payments_path, "payments")
+    out = out_dir.rstrip("/")
+    batches, folds = f"{out}/customer_payment_totals", f"{out}/folds"
+    agg = (read_feed(spark, payments_path, "payments", files_per_batch)
            .groupBy("customer_number")
            .agg(F.count(F.lit(1)).alias("payment_count"),
                 F.sum("amount").cast(MONEY).alias("total_amount"),
                 F.max("payment_date").alias("last_payment_date")))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(totals)), checkpoint)
-    rows = _read_batches(spark, totals, TOTALS_SCHEMA)
-    return rows.groupBy("customer_number").agg(
-        *[F.max_by(c, "batch_id").alias(c)
-          for c in ("payment_count", "total_amount", "last_payment_date")])
+    _run(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(batches)), checkpoint)
+    rows = _read_batches(spark, batches, TOTALS_SCHEMA)
+    last = _read_batches(spark, folds, FOLD_SCHEMA).agg(F.max_by("folder", "through"), F.max("through")).first()
+    if last[0] is not None:
+        rows = rows.where(F.col("batch_id") > last[1])
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        if last[0] is not None:
+            rows = rows.unionByName(spark.read.parquet(last[0]).withColumn("batch_id", F.lit(last[1])))
+        current = rows.groupBy("customer_number").agg(
+            *[F.max_by(c, "batch_id").alias(c) for c in ("payment_count", "total_amount", "last_payment_date")])
+        folder = f"{out}/totals/{uuid.uuid4().hex}"
+        current.write.parquet(folder)
+        (spark.range(1).select(F.lit(folder).alias("folder"), F.lit(newest).alias("through"))
+         .write.mode("append").parquet(folds))
+        return spark.read.parquet(folder)
+    return spark.read.parquet(last[0]) if last[0] is not None else rows.drop("batch_id")
 
 
 # -- late shipment alerts ----------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import time
@@ -64,6 +65,24 @@ def test_stream_payments_totals_equal_batch_aggregate(spark, odd_dir):
     assert _rows(got) == _rows(want)
 
 
+def test_payment_totals_over_several_drains_read_no_batch_twice(spark, odd_dir):
+    """Each part of the feed is a drain of its own."""
+    work = tempfile.mkdtemp(prefix="stream-pay-again-")
+    feed, out, checkpoint = (os.path.join(work, name) for name in ("feed", "out", "ckpt"))
+    payments = spark.read.parquet(f"{odd_dir}/payments.parquet").withColumn("part", F.pmod(F.xxhash64("check_number"), F.lit(3)))
+    for part in range(3):
+        payments.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(feed)
+        got = _rows(feeds.stream_customer_payments(spark, feed, out, checkpoint))
+        want = spark.read.parquet(feed).groupBy("customer_number").agg(
+            F.count(F.lit(1)), F.sum("amount").cast("decimal(38,2)"), F.max("payment_date"))
+        assert got == _rows(want)
+        # A made-up customer in every finished batch would show if a later drain read the batch again.
+        for batch in glob.glob(f"{out}/customer_payment_totals/batch_id=*"):
+            made_up = spark.createDataFrame([(-1, 1, None, None)], feeds.TOTALS_SCHEMA)
+            made_up.write.mode("append").parquet(batch)
+    assert _rows(feeds.stream_customer_payments(spark, feed, out, checkpoint)) == got
+
+
 def test_stream_alerts_and_daily_counts_equal_batch(spark, sf_tiny):
     work = tempfile.mkdtemp(prefix="stream-chg-")
     feed = os.path.join(work, "feed")
