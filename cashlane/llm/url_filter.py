@@ -56,7 +56,8 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
     longest_first = sorted(rules, key=lambda r: len(r[1]), reverse=True)
     return F.coalesce(*[F.when(fits(rule), F.struct(F.lit(verdict).alias("verdict"), F.lit(rule).alias("rule")))
-                        for verdict, rule in longest_first], F.lit(None))
+                        for verdict, rule in longest_first],
+                      F.lit(None).cast("struct<verdict:string,rule:string>"))
 
 
 def _grams(text: Column, kind: str) -> list[Column]:

@@ -45,6 +45,11 @@ def test_unseen_addresses(spark, model):
     assert verdicts == ["block"] * 4 + ["allow"] * 4
 
 
+def test_without_rules_the_model_judges(spark, model):
+    rows = spark.createDataFrame([(1, "http://casino-bets.test/"), (2, None)], "page_id long, url string")
+    assert [(r.rule, r.verdict) for r in judge(rows, model, rules=()).orderBy("page_id").collect()] == [(None, "block"), (None, "allow")]
+
+
 def test_sample_pages(spark, odd_dir):
     pages = {r.page_id: r.url for r in spark.read.parquet(f"{odd_dir}/pages.parquet").collect()}
     rows = judged_pages(spark, odd_dir).collect()
