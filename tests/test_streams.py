@@ -9,13 +9,14 @@ import time
 from collections import Counter
 
 import duckdb
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cashlane.plans.changes import apply_changes
 from cashlane.sources.tables import read_table
 from cashlane.oracles import ORACLE_SQL
-from cashlane.streaming import feeds
+from cashlane.streaming import feeds, overdue
 from cashlane.streaming.overdue import stream_overdue_orders
 
 
@@ -134,3 +135,33 @@ def test_overdue_alerts_fire_across_stops_without_further_changes(spark, sf_tiny
         assert Counter((r.order_number, r.customer_number, r.required_date, r.overdue_at) for r in got.collect()) == want
         counts.append(len(want))
     assert 0 < counts[0] < counts[2]
+
+
+class _State:
+    """Stands in for the state that Spark keeps of one block of orders."""
+
+    exists, get, timer = False, None, None
+
+    def __init__(self, watermark: int) -> None:
+        self.watermark = watermark
+
+    def getCurrentWatermarkMs(self) -> int:
+        return self.watermark
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get, self.timer = True, value, None
+
+    def setTimeoutTimestamp(self, moment: int) -> None:
+        self.timer = moment
+
+
+def test_neighbouring_orders_share_one_state_and_the_earliest_timer():
+    """Order 1 is overdue from second 5, order 2 from 9 and order 3 from 7; the changes are made up."""
+    changes = pd.DataFrame({"order_number": [1, 2, 3], "changed": [1_000_000] * 3, "change_id": [1, 2, 3],
+                            "due": [5_000_000, 9_000_000, 7_000_000], "customer_number": [10, 20, 30], "required": [0, 0, 0]})
+    state, alerts = _State(6_000), []
+    for watermark, batches in ((6_000, [changes]), (7_000, []), (9_000, [changes])):
+        state.watermark = watermark
+        alerts.append([row for found in overdue._watch((0,), batches, state) for row in found["order_number"]])
+        alerts.append(state.timer)
+    assert alerts == [[1], 6_999, [3], 8_999, [2], None]
