@@ -113,8 +113,8 @@ def data_quality_profile(t: Tables) -> DataFrame:
 
     Raises ``ValueError`` when a table lacks a required column. Each table is
     scanned once for all of its row-level checks: the referenced keys are
-    reduced to distinct key sets and left-joined as flags, with the rows of each
-    customer and product dealt into parts, and the counts are one aggregate. Repeated rows are counted by grouping on every column.
+    reduced to distinct key sets and left-joined as flags, and the counts are one
+    aggregate. Repeated rows are counted by grouping on every column.
     """
     _require_columns(t)
     d, h, c, e, p = t.order_details, t.order_headers, t.customers, t.employees, t.payments
