@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashlane.functions.exact import round_ratio
+from cashlane.operators.bases import with_orders
 from cashlane.operators.skew import spread_join
 from cashlane.sources.storage import checkpoint_root
 from cashlane.sources.tables import Tables
@@ -21,9 +22,8 @@ from cashlane.sources.tables import Tables
 
 def baskets(t: Tables) -> DataFrame:
     """Distinct (order_number, product_code) of orders present in the headers."""
-    return (t.order_details.select("order_number", "product_code")
-            .join(t.order_headers.select("order_number"), "order_number", "left_semi")
-            .distinct())
+    return with_orders(t.order_details.select("order_number", "product_code"),
+                       t.order_headers.select("order_number"), "left_semi").distinct()
 
 
 def product_pair_affinity(t: Tables, min_orders: int = 20) -> DataFrame:
