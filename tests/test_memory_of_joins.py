@@ -34,3 +34,7 @@ def test_customers_are_not_broadcast(tables, capsys, report):
 def test_order_lines_are_not_sorted_to_meet_their_orders(tables, capsys, report):
     plan = _plan(report(tables), capsys)
     assert re.search(r"ShuffledHashJoin \[order_number#\d+L\]", plan) and "SortMergeJoin [order_number" not in plan
+
+
+def test_forecast_reads_the_order_lines_once(tables, capsys):
+    assert "order_details" not in _plan(models.monthly_revenue_forecast(tables), capsys)
