@@ -38,3 +38,15 @@ def test_order_lines_are_not_sorted_to_meet_their_orders(tables, capsys, report)
 
 def test_forecast_reads_the_order_lines_once(tables, capsys):
     assert "order_details" not in _plan(models.monthly_revenue_forecast(tables), capsys)
+
+
+def test_fact_lines_are_not_stored_twice(spark, tables, tmp_path, monkeypatch):
+    kind = type(tables.payments)
+    stored, checkpoint = [], kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args: stored.append(df.columns) or checkpoint(df, *args))
+    row = (1, 7, "U", "2024-01-02 00:00:00", "2024-01-02 00:00:00", 5, "2024-01-01", "2024-01-09", None, "Shipped", None)
+    names = SCHEMAS["order_changes"].fieldNames()
+    change = spark.createDataFrame([row], ", ".join(f"{n} string" for n in names)).selectExpr(
+        *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS["order_changes"]])
+    assert changes.update_order_fact(tables.with_table("order_changes", change), str(tmp_path / "fact")).isEmpty()
+    assert stored and not any("is_line" in columns for columns in stored)
