@@ -30,7 +30,8 @@ def test_customers_are_not_broadcast(tables, capsys, report):
     assert re.search(r"ShuffledHashJoin \[customer_number#\d+L\]", _plan(report(tables), capsys))
 
 
-@pytest.mark.parametrize("report", [sales.product_line_monthly_growth, sales.product_line_price_drift, star.product_line_month_measures, star.fact_order, baskets.baskets])
+@pytest.mark.parametrize("report", [sales.product_line_monthly_growth, sales.product_line_price_drift,
+                                    star.product_line_month_measures, star.fact_order, baskets.baskets])
 def test_order_lines_are_not_sorted_to_meet_their_orders(tables, capsys, report):
     plan = _plan(report(tables), capsys)
     assert re.search(r"ShuffledHashJoin \[order_number#\d+L\]", plan) and "SortMergeJoin [order_number" not in plan
