@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashlane.functions.exact import round_ratio
-from cashlane.operators.bases import with_orders
+from cashlane.operators.bases import in_parts, with_orders
 from cashlane.operators.skew import spread_join
 from cashlane.sources.storage import checkpoint_root
 from cashlane.sources.tables import Tables
@@ -23,7 +23,7 @@ from cashlane.sources.tables import Tables
 def baskets(t: Tables) -> DataFrame:
     """Distinct (order_number, product_code) of orders present in the headers."""
     return with_orders(t.order_details.select("order_number", "product_code"),
-                       t.order_headers.select("order_number"), "left_semi").distinct()
+                       in_parts(t.order_headers.select("order_number"), "order_number"), "left_semi").distinct()
 
 
 def product_pair_affinity(t: Tables, min_orders: int = 20) -> DataFrame:
@@ -31,14 +31,15 @@ def product_pair_affinity(t: Tables, min_orders: int = 20) -> DataFrame:
 
     ``lift = pair_orders · N / (orders_a · orders_b)``, with N the number of
     baskets. Only products in at least ``min_orders`` baskets are paired. The
-    baskets are stored once, as counts and pairs both start from them.
+    baskets are stored once, as counts and pairs both start from them. An order
+    has many more pairs than products, so orders are paired in small parts.
     """
     checkpoint_root(t.order_headers.sparkSession)
     b = baskets(t).checkpoint()
     per_item = b.groupBy("product_code").agg(F.count(F.lit(1)).alias("orders_of"))
     n = b.agg(F.countDistinct("order_number").alias("n"))
     frequent = per_item.where(F.col("orders_of") >= min_orders).select("product_code")
-    kept = spread_join(b, frequent, "product_code", "order_number", "left_semi")
+    kept = in_parts(spread_join(b, frequent.hint("shuffle_hash"), "product_code", "order_number", "left_semi"), "order_number")
     x = kept.select("order_number", F.col("product_code").alias("product_a"))
     y = kept.select("order_number", F.col("product_code").alias("product_b"))
     pairs = (x.join(y, "order_number")
