@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashlane.operators.bases import in_parts
 from cashlane.operators.conform import REQUIRED, conform_table, quarantine_record
 from cashlane.operators.skew import spread_join
 from cashlane.sources.storage import write_table
@@ -73,15 +74,21 @@ LINE_COLUMNS = ("order_number", "product_code", "quantity_ordered", "price_each"
                 "order_line_number")
 
 
+def _copies(df: DataFrame, key: str) -> DataFrame:
+    """Distinct rows of ``df`` with their number of ``copies``, NULLs counting as equal.
+
+    Nearly all rows differ, so each task keeps those it gets; they are dealt by ``key`` into small parts first.
+    """
+    return in_parts(df, key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def duplicate_line_rows(t: Tables) -> DataFrame:
     """Order-line values that occur more than once, with their number of copies.
 
     Grouping treats NULLs as equal. The copies stay in every other job; this
     only reports them.
     """
-    return (t.order_details.groupBy(*LINE_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    return _copies(t.order_details.select(*LINE_COLUMNS), "order_number").where(F.col("copies") > 1)
 
 
 def _require_columns(t: Tables) -> None:
@@ -96,10 +103,9 @@ def _exists(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(key).distinct().withColumn(flag, F.lit(True))
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
+def _repeated_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows minus distinct rows, as one-row ``violations``."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations")))
+    return _copies(df, key).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("violations"))
 
 
 def _checks(df: DataFrame, table: str, checks: dict[str, F.Column]) -> DataFrame:
@@ -125,7 +131,7 @@ def data_quality_profile(t: Tables) -> DataFrame:
         "unknown_product": F.col("has_product").isNull(),
         "bad_quantity": F.col("quantity_ordered").isNull() | (F.col("quantity_ordered") <= 0),
     })
-    line_repeats = _repeated_rows(d.select(*LINE_COLUMNS)).select(
+    line_repeats = _repeated_rows(d.select(*LINE_COLUMNS), "order_number").select(
         F.lit("order_details").alias("table_name"), F.lit("repeated_row").alias("check_name"),
         F.col("violations").cast("bigint"))
     known_customers = _exists(c, "customer_number", "has_customer")
@@ -154,7 +160,7 @@ def data_quality_profile(t: Tables) -> DataFrame:
         "unknown_customer": F.col("has_customer").isNull(),
         "bad_amount": F.col("amount").isNull() | (F.col("amount") <= 0),
     })
-    payment_repeats = _repeated_rows(p.select(*SCHEMAS["payments"].fieldNames())).select(
+    payment_repeats = _repeated_rows(p.select(*SCHEMAS["payments"].fieldNames()), "check_number").select(
         F.lit("payments").alias("table_name"), F.lit("repeated_row").alias("check_name"),
         F.col("violations").cast("bigint"))
     parts = [line_checks, line_repeats, header_checks, customer_checks, employee_checks,

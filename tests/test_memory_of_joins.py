@@ -37,6 +37,11 @@ def test_order_lines_are_not_sorted_to_meet_their_orders(tables, capsys, report)
     assert re.search(r"ShuffledHashJoin \[order_number#\d+L\]", plan) and "SortMergeJoin [order_number" not in plan
 
 
+@pytest.mark.parametrize("report", [preparation.duplicate_line_rows, preparation.data_quality_profile])
+def test_rows_are_compared_in_small_parts(tables, capsys, report):
+    assert re.search(r"hashpartitioning\(order_number#\d+L, \d+\), REPARTITION_BY_NUM", _plan(report(tables), capsys))
+
+
 @pytest.mark.parametrize("report", [baskets.baskets, baskets.product_pair_affinity])
 def test_orders_are_paired_in_small_parts(tables, capsys, report):
     assert re.search(r"hashpartitioning\(order_number#\d+L, \d+\), REPARTITION_BY_NUM", _plan(report(tables), capsys))
