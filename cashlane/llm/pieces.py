@@ -24,7 +24,8 @@ from cashlane.llm.textbytes import SpanHasher, bounded, mix, utf8
 #: Pieces that are decoded at once; a longer text stands alone.
 SLICE_IDS = 1 << 18
 _SPACE_MARK = "▁"
-_BEGINNING_BITS = np.uint64(21)
+_KNOWN_BITS = np.uint64(21)
+_WHOLE, _BEGUN = np.uint8(1), np.uint8(2)
 _BYTE_WEIGHT = -30.0  # single bytes only where no piece covers a character
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = 2.0**-53 * (1 - 1e-9)  # from 53 bits to a number so far below 1 that adding a rank can't round it up
@@ -40,7 +41,7 @@ class Pieces:
     weights: np.ndarray
     longest: int
     byte_ids: np.ndarray
-    beginnings: np.ndarray  # whether some piece may begin with bytes of this hash, by its first bits
+    known: np.ndarray  # by the first bits of a hash: whether a piece may have it (_WHOLE), and whether a longer one may begin so (_BEGUN)
 
 
 @functools.cache
@@ -64,18 +65,23 @@ def load_pieces(model_file: str) -> Pieces:
     offsets = np.cumsum([0, *(len(data[i]) for i in usable)])
     hasher = SpanHasher(np.frombuffer(b"".join(data[i] for i in usable), np.uint8))
     hashes = hasher.spans(offsets[:-1], offsets[1:])
-    beginnings = np.zeros(1 << int(_BEGINNING_BITS), bool)
-    beginnings[hasher.spans(np.repeat(offsets[:-1], np.diff(offsets)), np.arange(1, offsets[-1] + 1)) >> (np.uint64(64) - _BEGINNING_BITS)] = True
+    known = np.zeros(1 << int(_KNOWN_BITS), np.uint8)
+    inner = np.setdiff1d(np.arange(1, offsets[-1]), offsets)
+    known[hasher.spans(offsets[np.searchsorted(offsets, inner) - 1], inner) >> (np.uint64(64) - _KNOWN_BITS)] = _BEGUN
+    known[hashes >> (np.uint64(64) - _KNOWN_BITS)] |= _WHOLE
     order = np.argsort(hashes)
     ids = np.array(usable)[order]
     ranks = np.array([-model.get_score(int(i)) for i in ids])
-    return Pieces(data, hashes[order], ids, -np.log(10 + ranks), max(len(data[i]) for i in usable), byte_ids, beginnings)
+    return Pieces(data, hashes[order], ids, -np.log(10 + ranks), max(len(data[i]) for i in usable), byte_ids, known)
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text index of words, each with all spaces before it."""
     spaces = np.flatnonzero(data == 32)
-    starts = np.union1d(spaces[np.r_[True, np.diff(spaces) > 1]], offsets[:-1])
+    begins = np.zeros(len(data), bool)
+    begins[spaces[np.r_[True, np.diff(spaces) > 1]]] = True
+    begins[offsets[:-1]] = True
+    starts = np.flatnonzero(begins)
     return starts, np.append(starts[1:], len(data)), np.searchsorted(offsets, starts, side="right") - 1
 
 
@@ -95,18 +101,20 @@ def _lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pie
     hasher = SpanHasher(data)
     origin, target, piece, weight = [node], [node + 1], [pieces.byte_ids[data[at]]], [np.full(len(at), _BYTE_WEIGHT)]
     for length in range(1, min(pieces.longest, int(sizes.max())) + 1):
-        fits = left >= length
-        at, node, left = at[fits], node[fits], left[fits]
         hashes = hasher.spans(at, at + length)
-        # Few places can still begin a longer piece after some bytes; only they are looked up and carried on.
-        begun = pieces.beginnings[hashes >> (np.uint64(64) - _BEGINNING_BITS)]
-        at, node, left, hashes = at[begun], node[begun], left[begun], hashes[begun]
+        # After some bytes few places still hold a piece or can begin a longer one; only they are looked up and carried on.
+        known = pieces.known[hashes >> (np.uint64(64) - _KNOWN_BITS)]
+        whole = np.flatnonzero(known & _WHOLE)
+        hashes = hashes[whole]
         found = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces.hashes) - 1)
-        known = pieces.hashes[found] == hashes
-        origin.append(node[known])
-        target.append(node[known] + length)
-        piece.append(pieces.ids[found[known]])
-        weight.append(pieces.weights[found[known]] * sharpness)
+        same = pieces.hashes[found] == hashes
+        whole, found = node[whole[same]], found[same]
+        origin.append(whole)
+        target.append(whole + length)
+        piece.append(pieces.ids[found])
+        weight.append(pieces.weights[found] * sharpness)
+        begun = np.flatnonzero((known >= _BEGUN) & (left > length))
+        at, node, left = at[begun], node[begun], left[begun]
     origin, target, piece, weight = map(np.concatenate, (origin, target, piece, weight))
     by_target = np.argsort(target, kind="stable")
     origin, target, piece, weight = origin[by_target], target[by_target], piece[by_target], weight[by_target]

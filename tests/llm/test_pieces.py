@@ -77,3 +77,9 @@ def test_sample_documents(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     rows = sampled_documents(spark, odd_dir).collect()
     assert {r.doc_id: r.text_sha256 for r in rows} == {i: t if t is None else hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
+
+
+def test_only_places_that_may_hold_a_piece_are_looked_up():
+    """Many bytes begin a longer piece without being one themselves."""
+    pieces = load_pieces(MODEL)
+    assert 0 < np.count_nonzero(pieces.known & 1) <= len(pieces.ids) < np.count_nonzero(pieces.known)
