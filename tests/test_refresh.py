@@ -1,11 +1,14 @@
-"""Dashboards never see a refresh that failed half-way."""
+"""Dashboards never see a refresh that failed half-way, and a refresh leaves the driver little to hold."""
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
-from cashlane.plans import refresh
-from cashlane.sources.tables import read_tables
+from cashlane.plans import logistics, refresh
+from cashlane.sources.tables import SCHEMAS, Tables, read_tables
 
 
 def test_a_broken_report_leaves_the_last_refresh_in_place(spark, sf_tiny, tmp_path, monkeypatch):
@@ -25,3 +28,22 @@ def test_a_broken_report_leaves_the_last_refresh_in_place(spark, sf_tiny, tmp_pa
     monkeypatch.undo()
     refresh.refresh_kpi_reports(t.with_table("payments", t.payments.limit(5)), out)
     assert refresh.latest_report(spark, out, "average_payment").inputFiles() != before
+
+
+def test_products_and_row_counts_stay_small_on_the_driver(spark, tmp_path, monkeypatch, capsys):
+    rows = {"order_details": [(1, "a", 5, Decimal("2.00"), 1), (2, "a", 7, Decimal("2.00"), 1), (2, "b", 1, Decimal("3.00"), 2)],
+            "products": [(code, code, "Ships", "1:10", "maker", None, 3, Decimal("1.00"), Decimal("4.00")) for code in "abc"],
+            "payments": [(1, "made-up", date(2024, 1, 5), Decimal("10.00"))], "remittances": [(1, "made-up", 1, Decimal("10.00"))]}
+    t = Tables(lambda name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]))
+
+    def largest_quantities(t):
+        report = logistics.max_ordered_quantity(t)
+        report.explain()
+        return report
+
+    monkeypatch.setattr(refresh, "REPORTS", {"max_ordered_quantity": largest_quantities})
+    counts = refresh.refresh_kpi_reports(t, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
+    assert not counts.inputFiles()  # a plan over every report's files grows with their number
+    assert {tuple(r) for r in counts.collect()} == {("max_ordered_quantity", 2), ("payment_reconciliation", 1)}
